@@ -94,13 +94,14 @@ def attach_units(hourly: DataFrame, unit_rows: DataFrame, measures: Sequence[str
     return joined.select(path, "site_id", "time", *cols)
 
 
-def with_version(hourly: DataFrame, spec: FeedSpec, path: str = "_source_file") -> DataFrame:
+def with_version(hourly: DataFrame, spec: FeedSpec, path: str = "_source_file", prefixes: Sequence[str] | None = None) -> DataFrame:
     """Add ``source_file_timestamp`` computed from the path itself.
 
     The version depends on the path alone, so this equals joining the hours to
-    per-file metadata, without a shuffle.
+    per-file metadata, without a shuffle.  ``prefixes`` widens the accepted
+    feed prefixes (default: the spec's own).
     """
-    return hourly.withColumn("source_file_timestamp", file_version(path, [spec.prefix]))
+    return hourly.withColumn("source_file_timestamp", file_version(path, prefixes or [spec.prefix]))
 
 
 def attach_version(hourly: DataFrame, file_meta: DataFrame, path: str = "_source_file") -> DataFrame:

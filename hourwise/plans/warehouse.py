@@ -55,7 +55,7 @@ class Warehouse:
         return os.path.join(self.root, "_checkpoints", table)
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
@@ -55,9 +55,37 @@ def duck_rows(con, sql, columns):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
 
 
+def _exact_part(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def diff(df, con, sql, columns=None):
-    """Return (only_in_spark, only_in_duckdb) row counters; both empty when equal."""
+    """Return (only_in_spark, only_in_duckdb) row counters; both empty when equal.
+
+    Rows match when their non-float values are equal and their floats agree
+    to a relative 1e-9 (the two engines may sum in different orders).
+    """
     columns = columns or df.columns
     a = spark_rows(df, columns)
     b = duck_rows(con, sql, columns)
-    return a - b, b - a
+    exact_a, exact_b = a - b, b - a
+    buckets: dict = {}
+    for row, n in exact_b.items():
+        buckets.setdefault(_exact_part(row), []).extend([row] * n)
+    only_a: Counter = Counter()
+    for row, n in exact_a.items():
+        for _ in range(n):
+            pool = buckets.get(_exact_part(row), [])
+            hit = next((i for i, cand in enumerate(pool) if all(_close(x, y) for x, y in zip(row, cand))), None)
+            if hit is None:
+                only_a[row] += 1
+            else:
+                pool.pop(hit)
+    only_b = Counter(row for pool in buckets.values() for row in pool)
+    return only_a, only_b

@@ -127,3 +127,10 @@ def latest_hourly_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bronze air-quality table as one batch, exactly as stored."""
     return load(spark, data_dir, "aq_docs")
+
+
+def replay_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and site, how the newest weather hours evolve as files keep landing."""
+    from hourwise.plans.replay import replay_newest_hours
+
+    return replay_newest_hours(load(spark, data_dir, "weather_docs"), WEATHER)

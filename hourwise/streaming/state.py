@@ -1,36 +1,85 @@
-"""Stateful streaming: a running newest version per site and measurement day."""
+"""Stateful streaming: a running newest version per site and measurement day.
+
+Files stream in; for every (site, day) the state keeps the greatest version
+seen so far, the paths carrying it and their latest landing time.  The state
+per group is one version and its tied paths, so it stays small however many
+versions arrive.  Updates are written per micro-batch, keyed by batch id, so
+a re-executed batch overwrites its own output instead of adding to it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from hourwise.operators import normalize
 from hourwise.specs import FeedSpec
 
-KEYS = ("site_id",)
+OUTPUT = "site_id bigint, day date, latest_version string, files array<string>, updated_at string"
+STATE = "latest_version string, files array<string>, updated_at string"
+_TS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def latest_version_updates(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Running newest version per keys and day, as a streaming aggregation.
+def newest_version_stream(docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Streaming updates of the newest version per site and measurement day.
 
-    State holds, per (keys, day, version), the files and the latest landing
-    time, combined across micro-batches by the state store; the newest
-    version per day is picked from it at read time (see ``newest_from_state``).
-    Updates are emitted in ``update`` mode.
+    Versions and landing times travel as fixed-width text, which sorts like
+    the timestamps, so no time zone touches them on the way through pandas.
     """
-    hours = normalize.with_version(normalize.hourly_rows(docs.select("_source_file", "site_id", "hourly", "file_modified_at"), spec, keep=("_source_file", "site_id", "file_modified_at")), spec)
-    dated = hours.where(F.col("time").isNotNull() & F.col("source_file_timestamp").isNotNull())
-    per_file = dated.select(*keys, F.to_date("time").alias("day"), "source_file_timestamp", "_source_file", "file_modified_at")
-    return per_file.groupBy(*keys, "day", "source_file_timestamp", "_source_file").agg(F.max("file_modified_at").alias("updated_at"))
-
-
-def newest_from_state(state: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Batch: per keys and day, the greatest version, its file count and latest landing time."""
-    per_day = state.groupBy(*keys, "day").agg(F.max("source_file_timestamp").alias("latest_version"))
-    best = state.join(per_day, on=[*keys, "day"], how="inner").where(F.col("source_file_timestamp") == F.col("latest_version"))
-    return best.groupBy(*keys, "day", "latest_version").agg(
-        F.countDistinct("_source_file").alias("files"), F.max("updated_at").alias("updated_at")
+    def newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best, files, updated = state.get if state.exists else (None, [], None)
+        files = set(files or [])
+        for pdf in batches:
+            top = pdf["version"].max()
+            if best is None or top > best:
+                best, files, updated = top, set(), None
+            if top == best:
+                rows = pdf[pdf["version"] == best]
+                files |= set(rows["_source_file"])
+                landed = rows["landed"].max()
+                updated = landed if updated is None or landed > updated else updated
+        state.update((best, sorted(files), updated))
+        yield pd.DataFrame({"site_id": [key[0]], "day": [key[1]], "latest_version": [best], "files": [sorted(files)], "updated_at": [updated]})
+
+    hours = normalize.with_version(
+        normalize.hourly_rows(docs, spec, keep=("_source_file", "site_id", "file_modified_at")), spec
+    )
+    rows = hours.where(F.col("time").isNotNull() & F.col("source_file_timestamp").isNotNull()).select(
+        "site_id",
+        F.to_date("time").alias("day"),
+        F.date_format("source_file_timestamp", _TS).alias("version"),
+        "_source_file",
+        F.date_format("file_modified_at", _TS).alias("landed"),
+    )
+    return rows.groupBy("site_id", "day").applyInPandasWithState(
+        newest, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def write_updates(updates: DataFrame, path: str, checkpoint: str):
+    """Start the stream, writing each micro-batch's updates under ``path/batch=<id>``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:09d}"))
+
+    return updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start()
+
+
+def current_newest(spark, path: str) -> DataFrame:
+    """The latest update per site and day: the running state as of the last batch."""
+    updates = spark.read.parquet(path)
+    latest = Window.partitionBy("site_id", "day").orderBy(F.col("batch").desc())
+    last = updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+    return last.select(
+        "site_id",
+        "day",
+        F.col("latest_version").try_cast("timestamp_ntz").alias("latest_version"),
+        F.size("files").cast("bigint").alias("files"),
+        F.col("updated_at").try_cast("timestamp_ntz").alias("updated_at"),
     )

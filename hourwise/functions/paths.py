@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,21 +21,14 @@ def file_version(path: str | Column, prefixes: Sequence[str] = ("weather_",)) ->
 
     NULL when the path does not end that way or the stamp is not a real
     calendar time (2026-02-30, hour 24).  Never raises, with ANSI on or off.
-    The stamp is read as written, as ``timestamp_ntz``.
+    The stamp is read as written, as ``timestamp_ntz``.  One regular
+    expression rewrites a matching path to ``yyyy-MM-dd HH:mm:ss``; a path
+    that does not match is left as it is and gives NULL.
     """
     p = _col(path)
-    alternatives = "|".join(prefix.replace(".", r"\.") for prefix in prefixes)
-    pattern = f"(?:{alternatives}){_STAMP}\\.json$"
-    iso = F.concat(
-        F.regexp_extract(p, pattern, 1),
-        F.lit(" "),
-        F.regexp_extract(p, pattern, 2),
-        F.lit(":"),
-        F.regexp_extract(p, pattern, 3),
-        F.lit(":"),
-        F.regexp_extract(p, pattern, 4),
-    )
-    return F.when(p.rlike(pattern), iso.try_cast("timestamp_ntz"))
+    alternatives = "|".join(re.escape(prefix) for prefix in prefixes)
+    iso = F.regexp_replace(p, f"^.*(?:{alternatives}){_STAMP}\\.json$", "$1 $2:$3:$4")
+    return F.when(iso != p, iso.try_cast("timestamp_ntz"))
 
 
 def file_name(path: str | Column) -> Column:

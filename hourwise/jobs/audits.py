@@ -13,7 +13,7 @@ ANY_FEED = ("weather_", "aq_")
 
 def _weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = normalize.first_landing(load(spark, data_dir, "weather_docs"))
-    return normalize.with_version(normalize.hourly_rows(docs, WEATHER), WEATHER, prefixes=ANY_FEED)
+    return normalize.versioned_hours(docs, WEATHER, prefixes=ANY_FEED)
 
 
 def range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

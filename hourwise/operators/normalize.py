@@ -94,14 +94,31 @@ def attach_units(hourly: DataFrame, unit_rows: DataFrame, measures: Sequence[str
     return joined.select(path, "site_id", "time", *cols)
 
 
-def with_version(hourly: DataFrame, spec: FeedSpec, path: str = "_source_file", prefixes: Sequence[str] | None = None) -> DataFrame:
+def with_version(df: DataFrame, spec: FeedSpec, path: str = "_source_file", prefixes: Sequence[str] | None = None) -> DataFrame:
     """Add ``source_file_timestamp`` computed from the path itself.
 
-    The version depends on the path alone, so this equals joining the hours to
+    The version depends on the path alone, so this equals joining rows to
     per-file metadata, without a shuffle.  ``prefixes`` widens the accepted
-    feed prefixes (default: the spec's own).
+    feed prefixes (default: the spec's own).  Apply it to documents, one row
+    per file, rather than to their hours: see ``versioned_hours``.
     """
-    return hourly.withColumn("source_file_timestamp", file_version(path, prefixes or [spec.prefix]))
+    return df.withColumn("source_file_timestamp", file_version(path, prefixes or [spec.prefix]))
+
+
+def versioned_hours(
+    docs: DataFrame,
+    spec: FeedSpec,
+    keep: Sequence[str] = LINEAGE,
+    prefixes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Hourly rows of each document with the version of its file.
+
+    The path is parsed once per document and the version rides along the
+    explode, instead of being parsed again for every hour of the file.
+    """
+    docs_v = with_version(docs, spec, prefixes=prefixes)
+    hours = hourly_rows(docs_v, spec, keep=[*keep, "source_file_timestamp"])
+    return hours.select(*keep, "time", *spec.measure_names, "source_file_timestamp")
 
 
 def attach_version(hourly: DataFrame, file_meta: DataFrame, path: str = "_source_file") -> DataFrame:

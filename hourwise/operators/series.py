@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourwise.operators.normalize import first_landing, hourly_rows, with_version
+from hourwise.operators.normalize import first_landing, versioned_hours
 from hourwise.operators.versions import DAY, newest_per_day
 from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, FeedSpec
 
@@ -22,8 +22,8 @@ def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, ke
     the version comes from the file name; per site and measurement day only
     the hours of the greatest-version files stay (ties kept).
     """
-    hours = hourly_rows(first_landing(docs), spec)
-    return newest_per_day(with_version(hours, spec), keys=keys, keep_day=keep_day)
+    hours = versioned_hours(first_landing(docs), spec, keep=["_source_file", *keys])
+    return newest_per_day(hours, keys=keys, keep_day=keep_day)
 
 
 def align_feeds(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS, on_day: bool = False) -> DataFrame:

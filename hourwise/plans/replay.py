@@ -30,7 +30,7 @@ def replay_newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = (
     counts from its first landing, with the rows of that landing.
     """
     first = normalize.first_landing(docs).withColumn("_landed", F.to_date("file_modified_at"))
-    hours = normalize.with_version(normalize.hourly_rows(first, spec, keep=["_source_file", *keys, "_landed"]), spec)
+    hours = normalize.versioned_hours(first, spec, keep=["_source_file", *keys, "_landed"])
     versioned = hours.where(F.col(VERSION).isNotNull()).select(
         *keys, "_landed", VERSION,
         F.coalesce(F.to_date("time"), F.lit(NO_DAY).cast("date")).alias("_day"),

@@ -47,9 +47,7 @@ def newest_version_stream(docs: DataFrame, spec: FeedSpec) -> DataFrame:
         state.update((best, sorted(files), updated))
         yield pd.DataFrame({"site_id": [key[0]], "day": [key[1]], "latest_version": [best], "files": [sorted(files)], "updated_at": [updated]})
 
-    hours = normalize.with_version(
-        normalize.hourly_rows(docs, spec, keep=("_source_file", "site_id", "file_modified_at")), spec
-    )
+    hours = normalize.versioned_hours(docs, spec, keep=("_source_file", "site_id", "file_modified_at"))
     rows = hours.where(F.col("time").isNotNull() & F.col("source_file_timestamp").isNotNull()).select(
         "site_id",
         F.to_date("time").alias("day"),

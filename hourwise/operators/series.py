@@ -62,20 +62,25 @@ def previous_delta(
     """
     had_day = DAY in df.columns
     rows = df if had_day else df.withColumn(DAY, F.to_date(time))
-    ordering = [F.col(time).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
+    tie_break = [*order, *([] if value in order else [value])]
+    ordering = [F.col(time).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
     in_day = Window.partitionBy(*keys, DAY).orderBy(*ordering)
-    rows = rows.withColumn("_prev", F.lag(value).over(in_day)).withColumn("_pos", F.row_number().over(in_day))
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        rows.withColumn("_prev", F.lag(value).over(in_day))
+        .withColumn("_pos", F.row_number().over(in_day))
+        .withColumn("_day_last", F.last(value).over(whole_day))
+    )
 
-    # The greatest struct in the window's own ordering is the day's last row:
-    # struct comparison is field by field with NULL lowest, as NULLS FIRST.
-    fields = [time, *order, *([] if value in order else [value])]
-    last = rows.groupBy(*keys, DAY).agg(F.max(F.struct(*fields)).alias("_last"))
+    # One summary row per (keys, day), taken from the same window pass, so
+    # the rows are shuffled once and the summary branch reuses that exchange.
     by_day = Window.partitionBy(*keys).orderBy(DAY)
-    carry = last.select(*keys, DAY, F.lag(F.col("_last")[value]).over(by_day).alias("_carry"))
+    firsts = rows.where(F.col("_pos") == 1)
+    carry = firsts.select(*keys, DAY, F.lag("_day_last").over(by_day).alias("_carry"))
 
     joined = rows.join(carry, on=[*keys, DAY], how="left")
     prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    result = joined.withColumn(out, F.col(value) - prev).drop("_prev", "_pos", "_carry")
+    result = joined.withColumn(out, F.col(value) - prev).drop("_prev", "_pos", "_day_last", "_carry")
     return result if had_day else result.drop(DAY)
 
 

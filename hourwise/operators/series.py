@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourwise.operators.normalize import first_landing, versioned_hours
-from hourwise.operators.versions import DAY, newest_per_day
+from hourwise.operators.normalize import first_landing, hourly_rows, with_version
+from hourwise.operators.versions import DAY, VERSION
 from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, FeedSpec
 
 KEYS = ("site_id",)
@@ -20,10 +20,39 @@ def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, ke
 
     Each path counts once with its earliest landing; the lists become hours;
     the version comes from the file name; per site and measurement day only
-    the hours of the greatest-version files stay (ties kept).
+    the hours of the greatest-version files stay (ties kept; hours of a NULL
+    ``time`` form one group per site).
+
+    The rule is that of ``newest_per_day``, decided on one row per (file,
+    day) instead of per hour: a rank over those small rows picks the winning
+    files of every (site, day), each file's won days go back to its documents
+    by path, and only then are the documents exploded and filtered to their
+    won days.  ``first_landing`` leaves the documents partitioned and sorted
+    by path, so neither the per-file days nor the join back by path move a
+    document or an hour: hours are first shuffled by whatever consumes them.
+    A file's won days are at most the days it covers.
     """
-    hours = versioned_hours(first_landing(docs), spec, keep=["_source_file", *keys])
-    return newest_per_day(hours, keys=keys, keep_day=keep_day)
+    # The path filter is implied by the version one; stated, it is the filter
+    # the join below would add, so both uses of ``first`` share one plan.
+    first = with_version(first_landing(docs), spec).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
+    lineage = ["_source_file", *keys, VERSION]
+    hours = hourly_rows(first, spec, keep=lineage).withColumn(DAY, F.to_date("time"))
+
+    file_days = hours.select("_source_file", *keys, DAY, VERSION).distinct()
+    by_day = Window.partitionBy(*keys, DAY).orderBy(F.col(VERSION).desc())
+    won = file_days.withColumn("_rank", F.rank().over(by_day)).where(F.col("_rank") == 1)
+    won_days = won.groupBy("_source_file").agg(F.collect_list(_day_tag(keys)).alias("_won"))
+
+    winners = first.join(won_days, on="_source_file", how="inner")
+    kept = hourly_rows(winners, spec, keep=[*lineage, "_won"]).withColumn(DAY, F.to_date("time"))
+    kept = kept.where(F.array_contains("_won", _day_tag(keys)))
+    out = ["_source_file", *keys, "time", *spec.measure_names, VERSION]
+    return kept.select(*out, DAY) if keep_day else kept.select(*out)
+
+
+def _day_tag(keys: Sequence[str]) -> Column:
+    """(keys, day) as one struct; NULL fields of structs compare equal in ``array_contains``."""
+    return F.struct(*[F.col(k) for k in keys], F.col(DAY))
 
 
 def align_feeds(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS, on_day: bool = False) -> DataFrame:
@@ -31,8 +60,8 @@ def align_feeds(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS, o
 
     An hour missing from either feed drops; NULL times never match; repeated
     hours multiply.  With ``on_day`` both sides carry ``_day`` (the date of
-    ``time``) and it joins too: the rows are then already partitioned by
-    (keys, ``_day``) from the newest-file window, so the join needs no shuffle.
+    ``time``) and it joins too; as ``time`` fixes the day this changes no
+    match, and the day stays on the rows for the per-day delta window.
     """
     on = [*keys, DAY, "time"] if on_day else [*keys, "time"]
     w = weather.select(*on, *WEATHER.measure_names)

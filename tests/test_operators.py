@@ -117,3 +117,28 @@ def test_thresholds_and_time_dim(spark):
     facts = spark.createDataFrame([(T(2026, 8, 28, 13),), (T(2026, 8, 28, 13),), (T(2026, 8, 28, 14),), (T(2026, 1, 1),)], "time timestamp_ntz")
     rows = {r["time"]: r for r in dimensions.time_dim(facts).collect()}
     assert len(rows) == 3 and (rows[T(2026, 1, 1)]["week"], rows[T(2026, 1, 1)]["month"], rows[T(2026, 1, 1)]["year"]) == (1, 1, 2026)
+
+
+def test_newest_hours_by_file_day_equals_rank_over_hours(spark, data_root):
+    import os
+
+    for sub in ("odd", "sf0.001"):
+        for name, spec in (("weather_docs", WEATHER), ("aq_docs", AIR_QUALITY)):
+            docs = spark.read.parquet(os.path.join(data_root, sub, f"{name}.parquet"))
+            got = series.newest_hours(docs, spec)
+            want = versions.newest_per_day(normalize.versioned_hours(normalize.first_landing(docs), spec))
+            assert got.columns == want.columns
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (sub, name)
+
+
+def test_newest_hours_keeps_undated_hours_of_the_newest_file(spark):
+    # Made-up documents: an unreadable time, a tie between two files and a partial re-issue.
+    day = ["2026-01-01T00:00", "2026-01-01T01:00"]
+    docs = _aq_docs(spark, [
+        ("s/aq_2026-01-01_00-00-00.json", 1, (day + ["bad"], [1.0, 1.0, 1.0], [1.0] * 3, [1] * 3), T(2026, 1, 1)),
+        ("s/aq_2026-01-01_12-00-00.json", 1, (day[:1], [2.0], [2.0], [2]), T(2026, 1, 1, 12)),
+        ("t/aq_2026-01-01_12-00-00.json", 1, (day[1:], [3.0], [3.0], [3]), T(2026, 1, 1, 12)),
+        ("s/aq_2025-12-31_00-00-00.json", 1, (["x"], [4.0], [4.0], [4]), T(2026, 1, 1)),
+    ])
+    kept = sorted(((r["time"], r["pm2_5"]) for r in series.newest_hours(docs, AIR_QUALITY).collect()), key=lambda r: (r[0] is not None, r[0] or T.min))
+    assert kept == [(None, 1.0), (T(2026, 1, 1, 0), 2.0), (T(2026, 1, 1, 1), 3.0)]

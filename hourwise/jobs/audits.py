@@ -53,3 +53,16 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = audits.duplicate_deliveries(load(spark, data_dir, "weather_docs"), WEATHER.name)
     aq = audits.duplicate_deliveries(load(spark, data_dir, "aq_docs"), AIR_QUALITY.name)
     return weather.unionByName(aq)
+
+
+def stale_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configured sites whose weather or air-quality issues lag the newest issue by more than two days."""
+    return audits.stale_sites(
+        load(spark, data_dir, "locations"), load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"), WEATHER, AIR_QUALITY
+    )
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and feed: how long after their version files first land, and how many land over a day late."""
+    weather = audits.landing_delays(load(spark, data_dir, "weather_docs"), WEATHER)
+    return weather.unionByName(audits.landing_delays(load(spark, data_dir, "aq_docs"), AIR_QUALITY))

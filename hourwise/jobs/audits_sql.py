@@ -124,3 +124,46 @@ UNION ALL
 SELECT d._source_file, 'aq', count(*), max(av.variants), min(file_modified_at), max(file_modified_at)
 FROM aq_docs d JOIN av ON d._source_file = av._source_file GROUP BY d._source_file HAVING count(*) >= 2
 """
+
+
+def _file_version(prefix: str) -> str:
+    """The version of ``_source_file``: the stamp right before ``.json``, after ``prefix``."""
+    stamp = r"[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2}"
+    return (
+        f"CASE WHEN regexp_matches(_source_file, '{prefix}{stamp}\\.json$') "
+        f"THEN try_strptime(regexp_extract(_source_file, '({stamp})\\.json$', 1), '%Y-%m-%d_%H-%M-%S') END"
+    )
+
+
+STALE_SITES_SQL = r"""
+WITH wv AS (
+  SELECT site_id, max(v) AS newest_weather_version FROM (SELECT site_id, """ + _file_version("weather_") + r""" AS v FROM weather_docs)
+  WHERE v IS NOT NULL GROUP BY site_id),
+av AS (
+  SELECT site_id, max(v) AS newest_aq_version FROM (SELECT site_id, """ + _file_version("aq_") + r""" AS v FROM aq_docs)
+  WHERE v IS NOT NULL GROUP BY site_id),
+ref AS (SELECT CAST(max(v) AS DATE) AS d FROM (SELECT newest_weather_version AS v FROM wv UNION ALL SELECT newest_aq_version FROM av)),
+lags AS (
+  SELECT l.site_id, wv.newest_weather_version, av.newest_aq_version,
+    date_diff('day', CAST(wv.newest_weather_version AS DATE), ref.d) AS weather_days_behind,
+    date_diff('day', CAST(av.newest_aq_version AS DATE), ref.d) AS aq_days_behind
+  FROM locations l LEFT JOIN wv ON l.site_id = wv.site_id LEFT JOIN av ON l.site_id = av.site_id CROSS JOIN ref)
+SELECT *, coalesce(weather_days_behind > 2, true) OR coalesce(aq_days_behind > 2, true) AS stale FROM lags
+"""
+
+
+def _landing_delays(table: str, prefix: str, feed: str) -> str:
+    return r"""
+SELECT site_id, '""" + feed + r"""' AS feed, count(*) AS files,
+  count(*) FILTER (WHERE us > 86400000000) AS late_files,
+  avg(us / 3600000000.0) AS mean_delay_hours, max(us / 3600000000.0) AS max_delay_hours
+FROM (
+  SELECT site_id, epoch_us(first_landed) - epoch_us(v) AS us FROM (
+    SELECT _source_file, site_id, min(file_modified_at) AS first_landed, """ + _file_version(prefix) + r""" AS v
+    FROM """ + table + r""" GROUP BY _source_file, site_id)
+  WHERE v IS NOT NULL)
+GROUP BY site_id
+"""
+
+
+LANDING_DELAYS_SQL = _landing_delays("weather_docs", "weather_", "weather") + " UNION ALL " + _landing_delays("aq_docs", "aq_", "aq")

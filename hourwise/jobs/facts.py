@@ -122,12 +122,21 @@ def calendar_rollup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.calendar_rollup(_facts(spark, data_dir), "month")
 
 
-def kpi_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of each KPI score per site and day."""
+def _kpi_means(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     scores = scoring.kpi_scores(_facts(spark, data_dir), dimensions.thresholds_dim(spark))
     names = [c for c in scores.columns if c.endswith("_score")]
     aggs = [F.count(F.lit(1)).alias("hours"), *[F.avg(c).alias(f"{c}_mean") for c in names]]
-    return scores.groupBy("site_id", F.to_date("time").alias("day")).agg(*aggs)
+    return scores.groupBy("site_id", *dimensions.GRAINS[grain](F.col("time"))).agg(*aggs)
+
+
+def kpi_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each KPI score per site and day."""
+    return _kpi_means(spark, data_dir, "day")
+
+
+def kpi_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each KPI score per site and ISO week (with its ISO year), the dashboard's weekly view."""
+    return _kpi_means(spark, data_dir, "iso_week")
 
 
 def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

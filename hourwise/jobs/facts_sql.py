@@ -254,3 +254,19 @@ SELECT site_id, CAST(time AS DATE) AS day, count(*) AS hours,
 FROM scores GROUP BY ALL
 """
 )
+
+KPI_WEEKLY_SCORES_SQL = (
+    "WITH scores AS ("
+    + KPI_SCORES_SQL
+    + r""")
+SELECT site_id, CAST(isoyear(time) AS INTEGER) AS iso_year, CAST(weekofyear(time) AS INTEGER) AS week, count(*) AS hours,
+  avg(apparent_temperature_score) AS apparent_temperature_score_mean,
+  avg(surface_pressure_score) AS surface_pressure_score_mean,
+  avg(surface_pressure_delta_score) AS surface_pressure_delta_score_mean,
+  avg(european_aqi_score) AS european_aqi_score_mean,
+  avg(cloud_cover_score) AS cloud_cover_score_mean,
+  avg(relative_humidity_2m_score) AS relative_humidity_2m_score_mean,
+  avg(wind_speed_10m_score) AS wind_speed_10m_score_mean
+FROM scores GROUP BY ALL
+"""
+)

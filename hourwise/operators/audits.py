@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourwise.functions.paths import file_version
 from hourwise.functions.time import parse_hour
 from hourwise.operators.versions import DAY, VERSION, newest_per_day
 from hourwise.specs import FeedSpec
@@ -153,3 +154,58 @@ def duplicate_deliveries(docs: DataFrame, feed: str, path: str = "_source_file",
         F.max(landed).alias("last_landed"),
     )
     return per_path.where(F.col("copies") >= 2).select(path, F.lit(feed).alias("feed"), "copies", "variants", "first_landed", "last_landed")
+
+
+def _newest_issue(docs: DataFrame, spec: FeedSpec, out: str) -> DataFrame:
+    """Greatest file version per site; files without a valid version do not count."""
+    v = file_version("_source_file", [spec.prefix])
+    return docs.select("site_id", v.alias("_v")).where(F.col("_v").isNotNull()).groupBy("site_id").agg(F.max("_v").alias(out))
+
+
+def stale_sites(sites: DataFrame, weather_docs: DataFrame, aq_docs: DataFrame, weather: FeedSpec, aq: FeedSpec, max_age_days: int = 2) -> DataFrame:
+    """Per configured site: newest issue of each feed, whole days it lags, and whether the site is stale.
+
+    The lag is counted in calendar days (UTC) from the newest issue of any
+    site and either feed, the last fetch run present in the data, so the
+    report needs no wall clock and repeats exactly.  That reference is one
+    scalar subquery over the per-site maxima.  A site is stale when a feed
+    has no versioned file or lags by more than ``max_age_days`` days.  All
+    work is per-site aggregation, combined map-side before the shuffle.
+    """
+    w = _newest_issue(weather_docs, weather, "newest_weather_version")
+    a = _newest_issue(aq_docs, aq, "newest_aq_version")
+    everywhere = w.select(F.col("newest_weather_version").alias("v")).unionByName(a.select(F.col("newest_aq_version").alias("v")))
+    reference = F.to_date(everywhere.agg(F.max("v")).scalar())
+    joined = sites.select("site_id").join(w, on="site_id", how="left").join(a, on="site_id", how="left")
+    w_lag = F.datediff(reference, F.to_date("newest_weather_version"))
+    a_lag = F.datediff(reference, F.to_date("newest_aq_version"))
+    late = F.coalesce(w_lag > max_age_days, F.lit(True)) | F.coalesce(a_lag > max_age_days, F.lit(True))
+    return joined.select(
+        "site_id",
+        "newest_weather_version",
+        "newest_aq_version",
+        w_lag.alias("weather_days_behind"),
+        a_lag.alias("aq_days_behind"),
+        late.alias("stale"),
+    )
+
+
+def landing_delays(docs: DataFrame, spec: FeedSpec, late_hours: int = 24) -> DataFrame:
+    """Per site: versioned files, files first landed more than ``late_hours`` after their version, mean and greatest delay.
+
+    A path counts once, at its first landing.  The delay is the wall-clock
+    difference between that landing and the UTC stamp in the file name;
+    both are UTC ``timestamp_ntz`` values, so no time zone is applied.  Two
+    aggregations: per path (combined map-side), then per site.
+    """
+    first = docs.groupBy("_source_file", "site_id").agg(F.min("file_modified_at").alias("_first"))
+    versioned = first.withColumn("_v", file_version("_source_file", [spec.prefix])).where(F.col("_v").isNotNull())
+    seconds = F.expr("CAST(CAST(_first - _v AS INTERVAL SECOND) AS DECIMAL(20, 6))")
+    delays = versioned.select("site_id", seconds.alias("_s"))
+    hours = F.col("_s").cast("double") / 3600.0
+    return delays.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("_s") > late_hours * 3600, 1)).alias("late_files"),
+        F.avg(hours).alias("mean_delay_hours"),
+        F.max(hours).alias("max_delay_hours"),
+    ).select("site_id", F.lit(spec.name).alias("feed"), "files", "late_files", "mean_delay_hours", "max_delay_hours")

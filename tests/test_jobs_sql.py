@@ -25,6 +25,7 @@ PAIRS = [
     (facts.calendar_rollup_iso_week, facts_sql.CALENDAR_ROLLUP_ISO_WEEK_SQL),
     (facts.calendar_rollup_month, facts_sql.CALENDAR_ROLLUP_MONTH_SQL),
     (facts.kpi_daily_scores, facts_sql.KPI_DAILY_SCORES_SQL),
+    (facts.kpi_weekly_scores, facts_sql.KPI_WEEKLY_SCORES_SQL),
     (silver.weather_hourly, silver_sql.WEATHER_HOURLY_SQL),
     (silver.air_quality_hourly, silver_sql.AIR_QUALITY_HOURLY_SQL),
     (silver.zip_arrays, silver_sql.ZIP_ARRAYS_SQL),
@@ -51,6 +52,8 @@ PAIRS = [
     (audits.unit_consistency_check, audits_sql.UNIT_CONSISTENCY_CHECK_SQL),
     (audits.document_shape_check, audits_sql.DOCUMENT_SHAPE_CHECK_SQL),
     (audits.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
+    (audits.stale_sites, audits_sql.STALE_SITES_SQL),
+    (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
 ]
 
 CASES = [(fn, sql, d) for d in data_dirs() for fn, sql in PAIRS]

@@ -45,6 +45,24 @@ def hourly_rows(docs: DataFrame, spec: FeedSpec, keep: Sequence[str] = LINEAGE)
     return exploded.select(*keep, parse_hour(F.col("time")).alias("time"), *spec.measure_names)
 
 
+def dated_days(spec: FeedSpec) -> Column:
+    """Distinct non-NULL measurement days of the hours a document yields, as an array.
+
+    Equal to the dates of ``hourly_rows``' non-NULL times: positions padded
+    past the end of the time list have no time, and a document whose lists
+    cannot be zipped (a NULL list or NULL ``hourly``) yields no hours, so
+    NULL here.  Computed on the document's own row with array functions,
+    so a stream can reduce documents to (file, day) rows without exploding
+    every hour.
+    """
+    lists = [F.col("hourly")[f] for f in ["time", *spec.measure_names]]
+    zipped = F.col("hourly").isNotNull()
+    for c in lists:
+        zipped = zipped & c.isNotNull()
+    days = F.transform(F.col("hourly")["time"], lambda t: F.to_date(parse_hour(t)))
+    return F.when(zipped, F.array_distinct(F.filter(days, lambda d: d.isNotNull())))
+
+
 def zip_positions(docs: DataFrame, spec: FeedSpec, keep: Sequence[str] = ("_source_file",)) -> DataFrame:
     """Align the lists by position: ``pos`` (0-based), raw ``time_text`` and the values."""
     fields = ["time", *spec.measure_names]

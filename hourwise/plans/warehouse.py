@@ -23,16 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession, purpose: str = "hourwise") -> str:
     """A fresh folder for one run, under the cluster's ``spark.checkpoint.dir``.
 
-    The setting names shared storage every executor can reach.  When it is
-    unset (local tests), a folder under the system temp dir is used and set as
-    the session's checkpoint dir, so ``checkpoint()`` works too.
+    The setting names shared storage every executor can reach; a checkpoint
+    dir set on the context counts too.  Only a local session (tests, a single
+    machine) may run without it: a folder under the system temp dir is then
+    made and set as the checkpoint dir, so ``checkpoint()`` works as well.  On
+    a cluster a missing setting is an error, never a machine-local folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name shared storage that every executor can reach")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="hourwise-")
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
 

@@ -47,10 +47,12 @@ def newest_version_stream(docs: DataFrame, spec: FeedSpec) -> DataFrame:
         state.update((best, sorted(files), updated))
         yield pd.DataFrame({"site_id": [key[0]], "day": [key[1]], "latest_version": [best], "files": [sorted(files)], "updated_at": [updated]})
 
-    hours = normalize.versioned_hours(docs, spec, keep=("_source_file", "site_id", "file_modified_at"))
-    rows = hours.where(F.col("time").isNotNull() & F.col("source_file_timestamp").isNotNull()).select(
+    # One row per (document, day it covers): the state only needs which files
+    # carry which version for a day, so hours are never exploded or shipped.
+    versioned = normalize.with_version(docs, spec).where(F.col("source_file_timestamp").isNotNull())
+    rows = versioned.select(
         "site_id",
-        F.to_date("time").alias("day"),
+        F.explode(normalize.dated_days(spec)).alias("day"),
         F.date_format("source_file_timestamp", _TS).alias("version"),
         "_source_file",
         F.date_format("file_modified_at", _TS).alias("landed"),

@@ -45,6 +45,14 @@ def hourly_rows(docs: DataFrame, spec: FeedSpec, keep: Sequence[str] = LINEAGE)
     return exploded.select(*keep, parse_hour(F.col("time")).alias("time"), *spec.measure_names)
 
 
+def _zippable(spec: FeedSpec) -> Column:
+    """True when ``arrays_zip`` of the document's lists is not NULL."""
+    ok = F.col("hourly").isNotNull()
+    for f in ["time", *spec.measure_names]:
+        ok = ok & F.col("hourly")[f].isNotNull()
+    return ok
+
+
 def dated_days(spec: FeedSpec) -> Column:
     """Distinct non-NULL measurement days of the hours a document yields, as an array.
 
@@ -55,12 +63,21 @@ def dated_days(spec: FeedSpec) -> Column:
     so a stream can reduce documents to (file, day) rows without exploding
     every hour.
     """
-    lists = [F.col("hourly")[f] for f in ["time", *spec.measure_names]]
-    zipped = F.col("hourly").isNotNull()
-    for c in lists:
-        zipped = zipped & c.isNotNull()
     days = F.transform(F.col("hourly")["time"], lambda t: F.to_date(parse_hour(t)))
-    return F.when(zipped, F.array_distinct(F.filter(days, lambda d: d.isNotNull())))
+    return F.when(_zippable(spec), F.array_distinct(F.filter(days, lambda d: d.isNotNull())))
+
+
+def covered_days(spec: FeedSpec) -> Column:
+    """``dated_days`` plus one NULL element when the document also yields hours with no readable time.
+
+    Such hours come from a time text that does not parse and from positions
+    past the end of a time list shorter than the longest list.
+    """
+    times = F.col("hourly")["time"]
+    longest = F.greatest(*[F.size(F.col("hourly")[f]) for f in ["time", *spec.measure_names]])
+    undated = F.exists(times, lambda t: parse_hour(t).isNull()) | (F.size(times) < longest)
+    dated = dated_days(spec)
+    return F.when(_zippable(spec) & undated, F.concat(dated, F.array(F.lit(None).cast("date")))).otherwise(dated)
 
 
 def zip_positions(docs: DataFrame, spec: FeedSpec, keep: Sequence[str] = ("_source_file",)) -> DataFrame:

@@ -98,9 +98,16 @@ class Warehouse:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
         return writer.toTable(self.name(table))
 
-    def append_batch(self, df: DataFrame, table: str) -> None:
-        """Append a batch result to an append table (creating it on first use)."""
+    def append_batch(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
+        """Append a batch result to an append table (creating it on first use, optionally partitioned)."""
         if self.exists(table):
             df.write.mode("append").insertInto(self.name(table))
         else:
-            df.write.format("parquet").option("path", os.path.join(self.path(table), "data")).saveAsTable(self.name(table))
+            writer = df.write.format("parquet").option("path", os.path.join(self.path(table), "data"))
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.saveAsTable(self.name(table))
+
+    def staging(self, table: str) -> str:
+        """A fresh folder for an intermediate result of one run of ``table``."""
+        return os.path.join(self.root, "_staging", f"{table}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}")

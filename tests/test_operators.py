@@ -144,13 +144,16 @@ def test_newest_hours_keeps_undated_hours_of_the_newest_file(spark):
     assert kept == [(None, 1.0), (T(2026, 1, 1, 0), 2.0), (T(2026, 1, 1, 1), 3.0)]
 
 
-def test_dated_days_equal_dates_of_exploded_hours(spark, data_root):
+def test_document_days_equal_dates_of_exploded_hours(spark, data_root):
     import os
 
     for sub in ("odd", "sf0.001"):
         for name, spec in (("weather_docs", WEATHER), ("aq_docs", AIR_QUALITY)):
             docs = spark.read.parquet(os.path.join(data_root, sub, f"{name}.parquet")).withColumn("_id", F.monotonically_increasing_id())
             got = docs.select("_id", F.explode(normalize.dated_days(spec)).alias("day"))
-            hours = normalize.hourly_rows(docs, spec, keep=["_id"]).where(F.col("time").isNotNull())
-            want = hours.select("_id", F.to_date("time").alias("day")).distinct()
+            hours = normalize.hourly_rows(docs, spec, keep=["_id"])
+            want = hours.where(F.col("time").isNotNull()).select("_id", F.to_date("time").alias("day")).distinct()
             assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (sub, name)
+            got_all = docs.select("_id", F.explode(normalize.covered_days(spec)).alias("day"))
+            want_all = hours.select("_id", F.to_date("time").alias("day")).distinct()
+            assert got_all.exceptAll(want_all).count() == 0 and want_all.exceptAll(got_all).count() == 0, (sub, name)

@@ -14,6 +14,7 @@ from hourwise.functions.trapezoid import trapezoid
 from hourwise.jobs.tables import load
 from hourwise.operators import dimensions, scoring, series
 from hourwise.operators.versions import DAY
+from hourwise.plans.warehouse import materialize
 from hourwise.specs import AIR_QUALITY, KPI_BY_METRIC, WEATHER
 
 
@@ -73,7 +74,7 @@ def kpi_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_scores_24h_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure-slope KPI on the true 24-hour change, beside the score on the previous-fact delta."""
-    facts = _facts(spark, data_dir).select("site_id", "time", "surface_pressure", "surface_pressure_delta")
+    facts = materialize(_facts(spark, data_dir).select("site_id", "time", "surface_pressure", "surface_pressure_delta"))
     changed = series.change_over(facts, "surface_pressure", "change_24h", hours=24)
     kpi = KPI_BY_METRIC["surface_pressure_delta"]
     return changed.select(
@@ -93,7 +94,7 @@ def attach_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with day, ISO week, month, calendar year and ISO week year from the time dimension."""
-    facts = _facts(spark, data_dir)
+    facts = materialize(_facts(spark, data_dir).select("site_id", "time"))
     return dimensions.attach_calendar(facts, dimensions.time_dim(facts))
 
 

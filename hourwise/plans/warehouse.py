@@ -20,14 +20,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_root(spark: SparkSession, purpose: str = "hourwise") -> str:
-    """A fresh folder for one run, under the cluster's ``spark.checkpoint.dir``.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and stored runs: the cluster's ``spark.checkpoint.dir``.
 
-    The setting names shared storage every executor can reach; a checkpoint
-    dir set on the context counts too.  Only a local session (tests, a single
-    machine) may run without it: a folder under the system temp dir is then
-    made and set as the checkpoint dir, so ``checkpoint()`` works as well.  On
-    a cluster a missing setting is an error, never a machine-local folder.
+    A checkpoint dir set on the context counts too.  Only a local session
+    (tests, a single machine) may run without it: a folder under the system
+    temp dir is then made and set as the checkpoint dir.  On a cluster a
+    missing setting is an error, never a machine-local folder.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -37,8 +36,25 @@ def shared_root(spark: SparkSession, purpose: str = "hourwise") -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="hourwise-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}")
+    return base
+
+
+def shared_root(spark: SparkSession, purpose: str = "hourwise") -> str:
+    """A fresh folder for one run, under ``checkpoint_base``."""
+    return os.path.join(checkpoint_base(spark), f"{purpose}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, lineage cut.
+
+    For a result that several branches of one job read: each branch then
+    scans the saved copy instead of recomputing it.  A reliable checkpoint in
+    shared storage survives the loss of the executors that wrote it.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class Warehouse:

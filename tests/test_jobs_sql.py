@@ -91,3 +91,26 @@ def test_landing_jobs_run_on_odd_rows(spark):
         parsed = landing.parse_weather_files(spark, data_dir)
         bad = parsed.where("_corrupt_record is not null")
         assert bad.where("hourly is not null or latitude is not null").count() == 0
+
+
+@pytest.mark.parametrize("ansi,zone", [("true", "Europe/Berlin"), ("false", "Europe/Berlin"), ("false", "UTC")])
+def test_jobs_ignore_session_zone_and_ansi_mode(spark, data_root, ansi, zone):
+    import os
+
+    data_dir = os.path.join(data_root, "odd")
+    jobs = [
+        (facts.hourly_facts, facts_sql.HOURLY_FACTS_SQL),
+        (silver.latest_hourly, silver_sql.LATEST_HOURLY_SQL),
+        (audits.daily_winner_audit, audits_sql.DAILY_WINNER_AUDIT_SQL),
+        (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
+    ]
+    before = (spark.conf.get("spark.sql.ansi.enabled"), spark.conf.get("spark.sql.session.timeZone"))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for job, sql in jobs:
+            only_spark, only_sql = diff(job(spark, data_dir), duck(data_dir), sql)
+            assert not only_spark and not only_sql, (job.__name__, list(only_spark.items())[:2], list(only_sql.items())[:2])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before[0])
+        spark.conf.set("spark.sql.session.timeZone", before[1])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourwise.jobs import audits, audits_sql, facts, facts_sql, landing, silver, silver_sql
+from hourwise.jobs import audits, audits_sql, facts, facts_sql, landing, landing_sql, silver, silver_sql
 from tests.compare import diff, duck
 from tests.conftest import data_dirs
 
@@ -54,6 +54,8 @@ PAIRS = [
     (audits.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
     (audits.stale_sites, audits_sql.STALE_SITES_SQL),
     (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
+    (landing.file_lineage, landing_sql.FILE_LINEAGE_SQL),
+    (landing.quarantine_corrupt_files, landing_sql.QUARANTINE_CORRUPT_FILES_SQL),
 ]
 
 CASES = [(fn, sql, d) for d in data_dirs() for fn, sql in PAIRS]

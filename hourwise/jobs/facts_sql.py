@@ -270,3 +270,31 @@ SELECT site_id, CAST(isoyear(time) AS INTEGER) AS iso_year, CAST(weekofyear(time
 FROM scores GROUP BY ALL
 """
 )
+
+# The one-row thresholds dimension: the documented trapezoid bounds, one
+# column per present slope bound and peak bound.
+THRESHOLDS_DIM_SQL = r"""
+SELECT 'trapezoid' AS thresholds_id,
+  10 AS apparent_temperature_pos_slope_start, 15 AS apparent_temperature_pos_slope_end,
+  22 AS apparent_temperature_neg_slope_start, 26 AS apparent_temperature_neg_slope_end,
+  15 AS apparent_temperature_peak_start, 22 AS apparent_temperature_peak_end,
+  1010 AS surface_pressure_pos_slope_start, 1020 AS surface_pressure_pos_slope_end,
+  1020 AS surface_pressure_peak_start, 1030 AS surface_pressure_peak_end,
+  -5 AS surface_pressure_delta_pos_slope_start, 3 AS surface_pressure_delta_pos_slope_end,
+  3 AS surface_pressure_delta_peak_start, 5 AS surface_pressure_delta_peak_end,
+  25 AS european_aqi_neg_slope_start, 100 AS european_aqi_neg_slope_end,
+  0 AS european_aqi_peak_start, 25 AS european_aqi_peak_end,
+  50 AS cloud_cover_neg_slope_start, 90 AS cloud_cover_neg_slope_end,
+  0 AS cloud_cover_peak_start, 50 AS cloud_cover_peak_end,
+  30 AS relative_humidity_2m_pos_slope_start, 40 AS relative_humidity_2m_pos_slope_end,
+  60 AS relative_humidity_2m_neg_slope_start, 80 AS relative_humidity_2m_neg_slope_end,
+  40 AS relative_humidity_2m_peak_start, 60 AS relative_humidity_2m_peak_end,
+  0 AS wind_speed_10m_pos_slope_start, 12 AS wind_speed_10m_pos_slope_end,
+  19 AS wind_speed_10m_neg_slope_start, 39 AS wind_speed_10m_neg_slope_end,
+  12 AS wind_speed_10m_peak_start, 19 AS wind_speed_10m_peak_end
+"""
+
+ATTACH_THRESHOLDS_SQL = FACTS_CTE + r"""
+SELECT f.site_id, f.time, d.*
+FROM facts f JOIN (""" + THRESHOLDS_DIM_SQL + r""") d ON f.thresholds_id = d.thresholds_id
+"""

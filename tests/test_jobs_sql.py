@@ -54,6 +54,8 @@ PAIRS = [
     (audits.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
     (audits.stale_sites, audits_sql.STALE_SITES_SQL),
     (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
+    (facts.thresholds_dim, facts_sql.THRESHOLDS_DIM_SQL),
+    (facts.attach_thresholds, facts_sql.ATTACH_THRESHOLDS_SQL),
     (landing.file_lineage, landing_sql.FILE_LINEAGE_SQL),
     (landing.quarantine_corrupt_files, landing_sql.QUARANTINE_CORRUPT_FILES_SQL),
 ]

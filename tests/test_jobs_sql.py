@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourwise.jobs import audits, audits_sql, facts, facts_sql, landing, landing_sql, silver, silver_sql
+from hourwise.jobs import audits, audits_sql, facts, facts_sql, gold, gold_sql, landing, landing_sql, silver, silver_sql
 from tests.compare import diff, duck
 from tests.conftest import data_dirs
 
@@ -56,6 +56,8 @@ PAIRS = [
     (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
     (facts.thresholds_dim, facts_sql.THRESHOLDS_DIM_SQL),
     (facts.attach_thresholds, facts_sql.ATTACH_THRESHOLDS_SQL),
+    (gold.table_stream_scan, gold_sql.FLAT_WEATHER_DOCS_SQL),
+    (gold.snapshot_table_sink, gold_sql.LOCATIONS_SNAPSHOT_SQL),
     (landing.file_lineage, landing_sql.FILE_LINEAGE_SQL),
     (landing.quarantine_corrupt_files, landing_sql.QUARANTINE_CORRUPT_FILES_SQL),
 ]

@@ -153,3 +153,45 @@ WHERE source_file_timestamp = best
 """
 
 TABLE_BATCH_SCAN_SQL = "SELECT * FROM aq_docs"
+
+# Day-by-day replay, stated by brute force: every round joined to all hours
+# landed by then, newest files per site and day within each round, and
+# winners compared with the previous round's.
+REPLAY_DAILY_REFRESH_SQL = r"""
+WITH rounds AS (SELECT DISTINCT CAST(file_modified_at AS DATE) AS run_day FROM weather_docs),
+prev AS (SELECT run_day, lag(run_day) OVER (ORDER BY run_day) AS prev_day FROM rounds),
+first AS (
+  SELECT DISTINCT * EXCLUDE (first_landed) FROM (
+    SELECT *, min(file_modified_at) OVER (PARTITION BY _source_file) AS first_landed FROM weather_docs)
+  WHERE file_modified_at = first_landed),
+pos AS (
+  SELECT *, unnest(range(greatest(len(hourly.time), len(hourly.temperature_2m), len(hourly.relative_humidity_2m),
+      len(hourly.apparent_temperature), len(hourly.wind_speed_10m), len(hourly.surface_pressure),
+      len(hourly.cloud_cover), len(hourly.uv_index)))) AS i
+  FROM first
+  WHERE hourly.time IS NOT NULL AND hourly.temperature_2m IS NOT NULL AND hourly.relative_humidity_2m IS NOT NULL
+    AND hourly.apparent_temperature IS NOT NULL AND hourly.wind_speed_10m IS NOT NULL
+    AND hourly.surface_pressure IS NOT NULL AND hourly.cloud_cover IS NOT NULL AND hourly.uv_index IS NOT NULL),
+hours AS (
+  SELECT site_id, CAST(file_modified_at AS DATE) AS landed,
+    CAST(CASE WHEN regexp_full_match(hourly.time[i + 1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(hourly.time[i + 1], '%Y-%m-%dT%H:%M') END AS DATE) AS day,
+    CASE WHEN regexp_matches(_source_file, 'weather_[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2}\.json$')
+         THEN try_strptime(regexp_extract(_source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})\.json$', 1),
+                           '%Y-%m-%d_%H-%M-%S') END AS version
+  FROM pos),
+per_round AS (SELECT r.run_day, h.site_id, h.day, h.version FROM rounds r JOIN hours h ON h.landed <= r.run_day WHERE h.version IS NOT NULL),
+best AS (SELECT run_day, site_id, day, max(version) AS win FROM per_round GROUP BY run_day, site_id, day),
+kept AS (
+  SELECT p.run_day, p.site_id, p.day FROM per_round p JOIN best b
+    ON p.run_day = b.run_day AND p.site_id = b.site_id AND p.day IS NOT DISTINCT FROM b.day AND p.version = b.win),
+replaced AS (
+  SELECT w.run_day, w.site_id, count(*) AS n
+  FROM best w JOIN prev p ON w.run_day = p.run_day
+  JOIN best o ON o.run_day = p.prev_day AND o.site_id = w.site_id AND o.day = w.day
+  WHERE w.day IS NOT NULL AND o.win <> w.win
+  GROUP BY w.run_day, w.site_id),
+totals AS (SELECT run_day, site_id, count(*) AS kept_hours, count(DISTINCT day) AS days FROM kept GROUP BY run_day, site_id)
+SELECT t.run_day, t.site_id, t.kept_hours, t.days, coalesce(r.n, 0) AS replaced_days
+FROM totals t LEFT JOIN replaced r ON t.run_day = r.run_day AND t.site_id = r.site_id
+"""

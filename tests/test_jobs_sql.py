@@ -45,6 +45,7 @@ PAIRS = [
     (silver.resolve_version, silver_sql.RESOLVE_VERSION_SQL),
     (silver.latest_hourly_legacy, silver_sql.LATEST_HOURLY_LEGACY_SQL),
     (silver.table_batch_scan, silver_sql.TABLE_BATCH_SCAN_SQL),
+    (silver.replay_daily_refresh, silver_sql.REPLAY_DAILY_REFRESH_SQL),
     (audits.range_backfill, audits_sql.RANGE_BACKFILL_SQL),
     (audits.daily_winner_audit, audits_sql.DAILY_WINNER_AUDIT_SQL),
     (audits.superseded_hours, audits_sql.SUPERSEDED_HOURS_SQL),

@@ -29,5 +29,5 @@ feeds AS (SELECT *, CASE WHEN starts_with(file_name, 'weather_') AND ends_with(f
                          WHEN starts_with(file_name, 'aq_') AND ends_with(file_name, '.json') THEN 'aq' END AS feed FROM n)
 SELECT path, feed, CASE WHEN length(body) = 0 THEN 'empty' ELSE 'malformed' END AS reason, size_bytes, modified_at
 FROM feeds
-WHERE feed IS NOT NULL AND (length(body) = 0 OR NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'OBJECT')
+WHERE feed IS NOT NULL AND (length(body) = 0 OR NOT coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false))
 """

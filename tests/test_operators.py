@@ -176,3 +176,20 @@ def test_attach_thresholds_lookup_equals_join(spark):
     assert looked_up.exceptAll(joined).count() == 0 and joined.exceptAll(looked_up).count() == 0
     rows = {r["thresholds_id"]: r for r in looked_up.collect()}
     assert set(rows) == {"trapezoid", "strict"} and rows["strict"]["wind_speed_10m_neg_slope_end"] == 40
+
+
+def test_stale_sites_flags_lagging_and_missing_feeds(spark):
+    from hourwise.operators import audits
+    from hourwise.specs import AIR_QUALITY, WEATHER
+
+    sites = spark.createDataFrame([(1,), (2,), (3,)], "site_id bigint")
+    docs = "_source_file string, site_id bigint"
+    # Made-up landed paths: site 1 lags three days, site 2 is current, site 3 never delivered.
+    weather = spark.createDataFrame(
+        [("f/site_id=1/weather_2026-01-07_00-05-00.json", 1), ("f/site_id=2/weather_2026-01-10_00-05-00.json", 2),
+         ("f/site_id=2/weather_old.json", 2)], docs)
+    aq = spark.createDataFrame([("f/site_id=1/aq_2026-01-10_00-05-09.json", 1), ("f/site_id=2/aq_2026-01-09_12-05-09.json", 2)], docs)
+    rows = {r["site_id"]: r for r in audits.stale_sites(sites, weather, aq, WEATHER, AIR_QUALITY, max_age_days=2).collect()}
+    assert (rows[1]["weather_days_behind"], rows[1]["aq_days_behind"], rows[1]["stale"]) == (3, 0, True)
+    assert (rows[2]["weather_days_behind"], rows[2]["aq_days_behind"], rows[2]["stale"]) == (0, 1, False)
+    assert (rows[3]["newest_weather_version"], rows[3]["weather_days_behind"], rows[3]["stale"]) == (None, None, True)

@@ -193,3 +193,25 @@ def test_stale_sites_flags_lagging_and_missing_feeds(spark):
     assert (rows[1]["weather_days_behind"], rows[1]["aq_days_behind"], rows[1]["stale"]) == (3, 0, True)
     assert (rows[2]["weather_days_behind"], rows[2]["aq_days_behind"], rows[2]["stale"]) == (0, 1, False)
     assert (rows[3]["newest_weather_version"], rows[3]["weather_days_behind"], rows[3]["stale"]) == (None, None, True)
+
+
+def test_landing_delays_use_wall_clock_differences(spark):
+    from hourwise.operators import audits
+
+    # Made-up landings: one 30 minutes after its version, one a day and a half late
+    # (landed again later, which does not count), one without a version.
+    docs = spark.createDataFrame(
+        [("f/site_id=1/weather_2026-03-29_00-30-00.json", 1, T(2026, 3, 29, 1, 0)),
+         ("f/site_id=1/weather_2026-03-28_12-00-00.json", 1, T(2026, 3, 30, 0, 0)),
+         ("f/site_id=1/weather_2026-03-28_12-00-00.json", 1, T(2026, 4, 2, 0, 0)),
+         ("f/site_id=1/weather_old.json", 1, T(2026, 3, 29, 3, 0))],
+        "_source_file string, site_id bigint, file_modified_at timestamp_ntz",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        row = audits.landing_delays(docs, WEATHER).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["feed"], row["files"], row["late_files"]) == ("weather", 2, 1)
+    assert row["max_delay_hours"] == 36.0 and row["mean_delay_hours"] == (0.5 + 36.0) / 2

@@ -19,6 +19,9 @@ from hourwise.llm import packs, suffixes, words
 #: Anchors are sought in stretches of so many bytes; a place in one fits the low bits of a 64-bit number.
 STRETCH, PLACE_BITS = 1 << 19, np.uint64(20)
 
+#: A bucket's suffixes are sorted in arrays of about this many, cut where the first `size` bytes change.
+ARRAY_SIZE = 1 << 16
+
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor of each run of windows that share their least anchor.
@@ -52,6 +55,15 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarra
     return cuts, ends - cuts, anchors[np.searchsorted(starts, cuts, "right") - 1]
 
 
+def _cut(rows: np.ndarray, keys: np.ndarray, sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """`rows`, sorted by their keys, in parts of about `most` in size that don't divide a key."""
+    if not len(rows):
+        return []
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    part = (np.cumsum(sizes) - sizes)[new] // most
+    return np.split(rows, new[1:][part[1:] != part[:-1]])
+
+
 def _sent(rows: pa.Table, shared: np.ndarray, size: int) -> tuple[np.ndarray, pa.Table]:
     """The anchors of the pieces that may repeat, and the pieces; copies within the pack have no text."""
     data, offsets = words.text_bytes(rows.column("text"))
@@ -89,17 +101,23 @@ def _repeated(owners: np.ndarray, pieces: pa.Table, size: int) -> tuple[np.ndarr
     kinds = np.unique(np.stack([anchor.view(np.int64), content.astype(np.int64)], 1), axis=0)[:, 0].view(np.uint64)
     mixed = packs.among(anchor, kinds[1:][kinds[1:] == kinds[:-1]])  # elsewhere, all copies begin and end alike
     inner = np.where(mixed, count, 1)
-    starts = suffixes.ranges(offsets[:-1], inner)
-    piece = np.repeat(np.arange(len(at)), inner)
-    order, first, last, length = suffixes.maximal_repeats(data, starts, offsets[1:][piece], starts == offsets[piece], size)
-    if len(first):
-        places = order[suffixes.ranges(first, last - first)]
-        group = np.repeat(np.arange(len(first)), last - first)
-        later = places != np.minimum.reduceat(places, np.cumsum(last - first) - (last - first))[group]  # pieces lie in the order of the corpus
-        places, lengths = places[later], length[group][later]
-        own = piece[places]
-        begin = at[own] + starts[places] - offsets[own]
-        found.append((owners[own], begin, begin + lengths))
+    starts, piece = suffixes.ranges(offsets[:-1], inner), np.repeat(np.arange(len(at)), inner)
+    prefix = words.rolling(words.byte_values(data), starts, starts + size)
+    order = np.argsort(prefix, kind="stable")
+    same = prefix[order][1:] == prefix[order][:-1]
+    order = order[np.concatenate([[False], same])[: len(order)] | np.concatenate([same, [False]])[: len(order)]]  # no other suffix can be in a repeat
+    for part in _cut(order, prefix[order], np.ones(len(order), int), ARRAY_SIZE):
+        part = np.sort(part)  # pieces lie in the order of the corpus
+        begin, own = starts[part], piece[part]
+        sorted_, first, last, length = suffixes.maximal_repeats(data, begin, offsets[1:][own], begin == offsets[own], size)
+        if len(first):
+            places = sorted_[suffixes.ranges(first, last - first)]
+            group = np.repeat(np.arange(len(first)), last - first)
+            later = places != np.minimum.reduceat(places, np.cumsum(last - first) - (last - first))[group]
+            places, lengths = places[later], length[group][later]
+            own = own[places]
+            begin = at[own] + begin[places] - offsets[own]
+            found.append((owners[own], begin, begin + lengths))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -132,8 +150,10 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
         copies = pieces.column("anchor").to_numpy() == 0
         at, ends = pieces.column("at").to_numpy(), pieces.column("at").to_numpy() + pieces.column("count").to_numpy() + size - 1
         found = [(owners[copies], at[copies], ends[copies])]
-        if not copies.all():
-            found.append(_repeated(owners[~copies], pieces.filter(pa.array(~copies)), size))
+        anchor = pieces.column("anchor").to_numpy()
+        order = np.argsort(anchor, kind="stable")[copies.sum() :]
+        for part in _cut(order, anchor[order], (ends - at)[order], words.SLICE_BYTES):
+            found.append(_repeated(owners[part], pieces.take(pa.array(part)), size))
         owner, begin, end = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(owner, kind="stable")
         spans = np.stack([begin, end], 1)[order].astype(np.int64)

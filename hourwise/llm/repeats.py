@@ -52,7 +52,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarra
     cuts, ends = cuts[:-1], cuts[1:]
     inside = np.searchsorted(low, cuts, "right") > np.searchsorted(high, cuts, "right")
     cuts, ends = cuts[inside], ends[inside]
-    return cuts, ends - cuts, anchors[np.searchsorted(starts, cuts, "right") - 1]
+    return cuts, ends - cuts, words.mixed(anchors[np.searchsorted(starts, cuts, "right") - 1])  # the least are all small
 
 
 def _cut(rows: np.ndarray, keys: np.ndarray, sizes: np.ndarray, most: int) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import passages, repeats
+from hourwise.llm import language_model, passages, repeats
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -28,3 +28,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the bytes of strings of 100 bytes or more that occur earlier."""
     kept = repeats.remove_repeated_strings(_documents(spark, data_dir, "doc_id", "text"), size=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents, by a model of the four fifths that are not held out."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    return language_model.score_texts(docs.withColumn("held_out", held_out)).drop("text")

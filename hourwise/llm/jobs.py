@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, passages, repeats
+from hourwise.llm import language_model, near_duplicates, passages, repeats
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -35,3 +35,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
     return language_model.score_texts(docs.withColumn("held_out", held_out)).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, directly or over others."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir, "doc_id", "text"), size=3, percent=85)

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 4095
 
 _VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _VALUES.copy()
@@ -138,11 +139,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about `size` bytes of text, one row at least."""
+    """The rows of a batch in slices of about `size` bytes of text, one row at least and SLICE_ROWS at most."""
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < len(batch):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1))
         yield batch.slice(at, to - at)
         at = to
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, passages, repeats
+from hourwise.llm import language_model, near_duplicates, packing, passages, repeats
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -40,3 +40,13 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, directly or over others."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir, "doc_id", "text"), size=3, percent=85)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of 2,048."""
+    return packing.pack_documents(_documents(spark, data_dir, "doc_id", "text"), tokenizer_file())
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

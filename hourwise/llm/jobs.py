@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, packing, passages, repeats
+from hourwise.llm import language_model, near_duplicates, packing, passages, repeats, shards
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -50,3 +50,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def shards_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal size."""
+    placed = shards.assign_shards(_documents(spark, data_dir, "doc_id", "text"), 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, packing, passages, repeats, shards
+from hourwise.llm import language_model, near_duplicates, packing, passages, quality, repeats, shards
+from hourwise.plans.warehouse import materialize
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -56,3 +57,10 @@ def shards_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near equal size."""
     placed = shards.assign_shards(_documents(spark, data_dir, "doc_id", "text"), 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What quality rules count in all documents, and which documents they keep."""
+    counted = materialize(quality.with_statistics(_documents(spark, data_dir, "doc_id", "text", "lang", "source")).drop("text"))
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+    return quality.judge(counted).select(*columns)

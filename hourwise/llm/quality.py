@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hourwise.llm import packs, words
+from hourwise.plans.warehouse import materialize
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -68,3 +70,97 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                 yield from packs.with_columns(pa.Table.from_batches([rows]), **{k: pa.array(found[k].astype(np.int64)) for k in COUNTS}).combine_chunks().to_batches()
 
     return docs.mapInArrow(count, packs.with_fields(docs.schema, **{k: LongType() for k in COUNTS}))
+
+
+def _features() -> list[Column]:
+    """What texts are compared by: shares of symbols, capitals and so on, steadied where a text is short."""
+    chars, count = F.col("word_chars"), F.col("n_words")
+    return [
+        F.log((chars + 25) / (count + 5)),
+        F.log(0.02 + F.col("n_symbols") / (chars + 1)),
+        F.log(0.05 + F.col("n_upper") / (chars + 50)),
+        F.log(0.1 + (F.col("n_distinct") + 2) / (count + 2)),
+    ]
+
+
+_SIZE = 4
+_PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
+
+#: Differences of this size in a feature are never odd, however much alike the texts of a group are.
+TOLERANCE = 0.15
+#: Estimates rest on this share of a group's texts, and on as many texts at least.
+SUPPORT, LEAST_TEXTS = 0.75, 100
+STEPS = 4
+#: More groups than this aren't broadcast.
+BROADCAST_GROUPS = 50_000
+
+
+def _distance(rows: str = "") -> Column:
+    """The squared Mahalanobis distance of x0, x1, ... from `mean` by `inverse`."""
+    off = [F.col(f"{rows}x{i}") - F.col("mean")[i] for i in range(_SIZE)]
+    return sum(((1 if i == j else 2) * off[i] * off[j] * F.col("inverse")[k] for k, (i, j) in enumerate(_PAIRS)), F.lit(0.0))
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Means and inverted covariances from counts, sums and sums of products."""
+    for batch in batches:
+        sums = np.array(batch.column("sums").to_pylist(), float).reshape(-1, 1 + _SIZE + len(_PAIRS))
+        count = sums[:, :1]
+        mean = sums[:, 1 : 1 + _SIZE] / count
+        spread = np.zeros((len(sums), _SIZE, _SIZE))
+        for k, (i, j) in enumerate(_PAIRS):
+            spread[:, i, j] = spread[:, j, i] = sums[:, 1 + _SIZE + k] / count[:, 0] - mean[:, i] * mean[:, j]
+        inverse = np.linalg.inv(spread + TOLERANCE**2 * np.eye(_SIZE))
+        fields = {"mean": mean, "inverse": np.stack([inverse[:, i, j] for i, j in _PAIRS], 1)}
+        yield pa.RecordBatch.from_pydict({"group": batch.column("group")} | {k: pa.array(list(v), pa.list_(pa.float64())) for k, v in fields.items()})
+
+
+def _estimates(rows: DataFrame) -> DataFrame:
+    """(group, mean, inverse): the minimum covariance determinant estimates of each group.
+
+    Starting from medians, each step takes the SUPPORT nearest texts of a group and estimates anew from them,
+    which lowers the determinant every time. Groups are only summed over, never gathered.
+    """
+    middle = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(_SIZE)))
+    apart = [F.abs(F.col(f"x{i}") - F.col(f"m{i}")) for i in range(_SIZE)]
+    wide = rows.join(middle, "group").groupBy("group").agg(*(F.first(f"m{i}").alias(f"m{i}") for i in range(_SIZE)), *(F.percentile_approx(x, 0.5, 1000).alias(f"s{i}") for i, x in enumerate(apart)))
+    scale = [1 / (F.pow(1.5 * F.col(f"s{i}"), 2) + TOLERANCE**2) for i in range(_SIZE)]
+    found = materialize(wide.select("group", F.array(*(f"m{i}" for i in range(_SIZE))).alias("mean"), F.array(*(scale[i] if i == j else F.lit(0.0) for i, j in _PAIRS)).alias("inverse")))
+    sums = [F.count("*").cast("double"), *(F.sum(f"x{i}") for i in range(_SIZE)), *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in _PAIRS)]
+    for _ in range(STEPS):
+        far = rows.join(found, "group").select("group", *(f"x{i}" for i in range(_SIZE)), _distance().alias("distance"))
+        limit = far.groupBy("group").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
+        near = far.join(limit, "group").where("distance <= limit")
+        found = materialize(near.groupBy("group").agg(F.array(*sums).alias("sums")).mapInArrow(_invert, "group string, mean array<double>, inverse array<double>"))
+    return found
+
+
+def judge(counted: DataFrame, furthest: float = 7.0) -> DataFrame:
+    """`counted` with base_failed, distance and kept.
+
+    `counted` has lang, source and the COUNTS of `with_statistics`. base_failed: less than ten words, or over a
+    fifth of the words in repeated windows of five. distance: the Mahalanobis distance from other texts of the same
+    language and source; sources with few texts are judged together within their language, and where even
+    those are few, distance is null. kept: neither failed nor further off than `furthest`.
+    Null languages and sources are groups of their own.
+    """
+    part = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
+    features = [x.alias(f"x{i}") for i, x in enumerate(_features())]
+    language, source = part("lang").alias("language"), F.concat_ws("\n", part("lang"), part("source")).alias("source")
+    rows = materialize(counted.where("n_words > 0").select(language, source, *features))
+    sizes = rows.groupBy("language", "source").agg(F.count("*").alias("n"))
+    large = F.col("n") >= LEAST_TEXTS
+    groups = sizes.select("source", F.when(large, F.col("source")).otherwise(F.col("language")).alias("group"))
+    groups = materialize(groups)
+    few = groups.count() <= BROADCAST_GROUPS
+    small = lambda frame: F.broadcast(frame) if few else frame
+    placed = materialize(rows.join(small(groups), "source").select("group", *(f"x{i}" for i in range(_SIZE))))
+    enough = placed.groupBy("group").count().where(F.col("count") >= LEAST_TEXTS)
+    found = groups.join(_estimates(placed).join(enough, "group", "left_semi"), "group").select(F.col("source").alias("_source"), "mean", "inverse")
+    own = counted.select("*", F.struct(*features, source.alias("source")).alias("_x"))
+    joined = own.join(small(found), F.col("_x.source") == F.col("_source"), "left")
+    distance = F.sqrt(_distance("_x."))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return joined.withColumns({"base_failed": failed, "distance": distance}).withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= furthest)).select(
+        *[x for x in counted.columns if x not in ("base_failed", "distance", "kept")], "base_failed", "distance", "kept"
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, packing, passages, quality, repeats, shards
+from hourwise.llm import language_model, near_duplicates, packing, passages, quality, repeats, secrets, shards
 from hourwise.plans.warehouse import materialize
 
 
@@ -64,3 +64,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = materialize(quality.with_statistics(_documents(spark, data_dir, "doc_id", "text", "lang", "source")).drop("text"))
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
     return quality.judge(counted).select(*columns)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts of the known forms, and all places."""
+    found = secrets.find_secrets(_documents(spark, data_dir, "doc_id", "text"))
+    known = F.filter("secrets", lambda x: x["kind"] != secrets.RANDOM)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(x).alias(f"n_{x}") for x in secrets.FORMS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, packing, passages, quality, repeats, secrets, shards
+from hourwise.llm import language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, shards
 from hourwise.plans.warehouse import materialize
 
 
@@ -73,3 +73,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     return found.select("doc_id", *(count(x).alias(f"n_{x}") for x in secrets.FORMS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to each one whose number is divisible by 50."""
+    vectors = spark.read.parquet(os.path.join(data_dir, "embeddings.parquet"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, shards
+from hourwise.llm import language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards
 from hourwise.plans.warehouse import materialize
 
 
@@ -79,3 +79,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to each one whose number is divisible by 50."""
     vectors = spark.read.parquet(os.path.join(data_dir, "embeddings.parquet"))
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, and whether decoding gives the text again."""
+    docs, model = _documents(spark, data_dir, "doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.crc32(F.replace(F.coalesce("text", F.lit("")), F.lit(sentence_pieces.BLANK), F.lit(" ")))
+    encoded = sentence_pieces.encode_texts(docs.withColumn("digest", digest), model)
+    decoded = sentence_pieces.decode_texts(encoded.withColumn("pieces", F.col("ids")), model)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), F.col("pieces").alias("ids"), (F.crc32("text") == F.col("digest")).alias("round_trip"))

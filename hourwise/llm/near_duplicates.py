@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.llm import suffixes, words
@@ -200,3 +200,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     least = signed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = signed.join(least, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` that `near_duplicates` keeps: of each group, those of the smallest doc_id.
+
+    Rows that repeat a kept doc_id and text stay only once.
+    """
+    groups = near_duplicates(docs, size, percent)
+    gone = groups.where("not kept").select("doc_id").distinct()
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)

@@ -10,8 +10,10 @@ suffix array of its pieces and scans it for maximal repeats. All places of a rep
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from hourwise.llm import packs, suffixes, words
@@ -175,3 +177,13 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
 
     spans = packs.answered(packs.worked(bundles, anchors, send, "bucket int, pack long, message binary"), answer)
     return packs.worked(bundles, spans, without, packs.with_fields(docs.schema, kept=BinaryType(), n_bytes=LongType(), n_removed=LongType(), n_spans=LongType()))
+
+
+def whole_characters(column: str) -> Column:
+    """The text of a binary column of UTF-8 with cuts, without the characters that a cut has damaged."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: x.decode(errors="ignore"), na_action="ignore")
+
+    return decode(column)

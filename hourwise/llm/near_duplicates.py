@@ -86,28 +86,43 @@ def _keys(nodes: DataFrame) -> DataFrame:
 
 
 def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, centre) for all nodes that share a key, and (node, centre) of other centres that they meet.
+    """(node, centre) for all nodes that share a key, and (node, centre) of other surroundings they may reach into.
 
     A node's centre is, of those that share a key with it and differ in less than 2 * CHUNKS values, the one that
-    shares most keys with others; centres that have a centre themselves pass theirs on.
+    shares most keys with others; centres that have a centre themselves pass theirs on. A node reaches into
+    other surroundings if it meets a member there and, as distances add up at most, isn't too far from their centre.
     """
     keys = _keys(nodes)
     shared = materialize(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     weight = shared.groupBy("node").agg(F.struct(F.sum("n").alias("n"), "node").alias("weight"))
     best = shared.join(weight, "node").groupBy("key").agg(F.max("weight").alias("best"))
-    met = shared.select("key", "node").join(best, "key").select("node", "best").distinct()
-    near = met.join(nodes, "node").join(nodes.select(F.col("node").alias("other"), F.col("signature").alias("theirs")), F.col("best.node") == F.col("other"))
-    near = near.where(_distance("signature", "theirs") < 2 * CHUNKS)
-    centres = materialize(near.groupBy("node").agg(F.max("best").alias("best")).select("node", F.col("best.node").alias("centre")))
+    met = shared.select("key", "node").join(best, "key").select("node", F.col("best.n").alias("n"), F.col("best.node").alias("centre")).distinct()
+    near = _apart(met, nodes).where(F.col("apart") < 2 * CHUNKS)
+    chosen = near.groupBy("node").agg(F.max(F.struct("n", "centre", "apart")).alias("best")).select("node", "best.centre", "best.apart")
+    chosen = shared.select("node").distinct().join(chosen, "node", "left")
+    own = materialize(chosen.select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0)).alias("apart")))
+    centres = own.select("node", "centre")
     for _ in range(3):
         onward = centres.select(F.col("node").alias("centre"), F.col("centre").alias("next"))
         centres = centres.join(onward, "centre", "left").select("node", F.coalesce("next", "centre").alias("centre"))
-    centres = materialize(shared.select("node").distinct().join(centres, "node", "left").select("node", F.coalesce("centre", "node").alias("centre")))
-    placed = shared.select("key", "node").join(centres, "node")
+    centres = materialize(centres)
+
+    placed = shared.select("key", "node").join(own.select("node", "centre"), "node")
     others = placed.select("key", F.col("centre").alias("other")).distinct()
     several = others.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    met = placed.join(several, "key").join(others, "key").where("other < centre").select("node", F.col("other").alias("centre")).distinct()
-    return centres, met
+    met = placed.join(several, "key").join(others, "key").where("other != centre").select("node", F.col("other").alias("centre")).distinct()
+    reach = own.groupBy("centre").agg(F.max("apart").alias("reach"))
+    met = _apart(met, nodes).join(reach, "centre").where(F.col("apart") < 2 * CHUNKS + F.col("reach")).select("node", "centre")
+    root = centres.select(F.col("node").alias("centre"), F.col("centre").alias("root"))
+    met = met.join(root, "centre", "left").select("node", F.coalesce("root", "centre").alias("root"))
+    return centres, met.join(centres, "node").where("root < centre").select("node", F.col("root").alias("centre")).distinct()
+
+
+def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`pairs` (node, centre, ...) with apart: in how many values the two signatures differ."""
+    theirs = nodes.select(F.col("node").alias("centre"), F.col("signature").alias("theirs"))
+    joined = pairs.join(nodes.select("node", "signature"), "node").join(theirs, "centre")
+    return joined.withColumn("apart", _distance("signature", "theirs")).drop("signature", "theirs")
 
 
 def _distance(a: str, b: str) -> F.Column:

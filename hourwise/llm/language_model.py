@@ -73,14 +73,15 @@ def _statistics(answers: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """The most frequent words with their counts; tokens and distinct words of each class."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_class, best = np.zeros((2, CLASSES), np.int64), np.zeros(0, _SENT)
         for batch in batches:
             for message in batch.column("message").to_pylist():
                 if message[:1] == b"c":
-                    tokens, types = np.frombuffer(message[1:], np.int64).reshape(2, -1)
-                    yield pa.RecordBatch.from_pydict({"class": pa.array(range(CLASSES), pa.int64()), "word": pa.nulls(CLASSES, pa.int64()), "tokens": tokens, "types": types})
+                    per_class += np.frombuffer(message[1:], np.int64).reshape(2, -1)
                 else:
-                    best = np.frombuffer(message[1:], _SENT)
-                    yield pa.RecordBatch.from_pydict({"class": pa.nulls(len(best), pa.int64()), "word": best["word"].view(np.int64), "tokens": best["count"], "types": np.ones(len(best), np.int64)})
+                    best = np.sort(np.concatenate([best, np.frombuffer(message[1:], _SENT)]), order=["count", "word"])[-WORDS:]
+        yield pa.RecordBatch.from_pydict({"class": pa.array(range(CLASSES), pa.int64()), "word": pa.nulls(CLASSES, pa.int64()), "tokens": per_class[0], "types": per_class[1]})
+        yield pa.RecordBatch.from_pydict({"class": pa.nulls(len(best), pa.int64()), "word": np.ascontiguousarray(best["word"]).view(np.int64), "tokens": best["count"], "types": np.ones(len(best), np.int64)})
 
     found = answers.where("pack is null").mapInArrow(rows, "class long, word long, tokens long, types long")
     top = found.where("word is not null and tokens > 0").orderBy(F.desc("tokens"), "word").limit(WORDS).collect()

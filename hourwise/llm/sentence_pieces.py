@@ -25,6 +25,9 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _NEVER = np.int64(1) << 40
 _JUMP = np.uint64(44)
 
+#: A task keeps the ids of about so many words for its next batches.
+KNOWN_WORDS = 400_000
+
 
 def _values(codes: np.ndarray) -> np.ndarray:
     return words.mixed(codes.astype(np.uint64) + np.uint64(0x51ED27))
@@ -59,6 +62,8 @@ class Pieces:
             self.size[i] = len(codes)
             self.hash[i] = (_values(codes) * words._powers(_BASE, 4096)[: len(codes)]).sum(dtype=np.uint64)
         self.longest = int(self.size.max())
+        self.known, self.known_ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.known_begin, self.known_count = np.zeros(0, int), np.zeros(0, int)
         ids = np.array(made, np.int32)
         ids = ids[np.argsort(self.hash[ids])]
         self.keys, self.ids = np.concatenate([self.hash[ids], [np.uint64(0)]]), np.concatenate([ids, [-1]]).astype(np.int32)
@@ -167,8 +172,26 @@ class Pieces:
         before[offsets[:-1][filled]] = 0
         starts = np.flatnonzero((data == 32) & (before != 32))
         ends = np.concatenate([starts[1:], [len(data)]])[: len(starts)]
-        _, first, kind = np.unique(words.rolling(words.byte_values(data), starts, ends), return_index=True, return_inverse=True)
-        low, size = starts[first], (ends - starts)[first]
+        names, first, kind = np.unique(words.rolling(words.byte_values(data), starts, ends), return_index=True, return_inverse=True)
+        seen = packs.among(names, self.known)
+        at = np.searchsorted(self.known, names[seen])
+        ids, counts = self._encode_distinct(data, starts[first[~seen]], (ends - starts)[first[~seen]])
+        begin, count = np.zeros(len(names), int), np.zeros(len(names), int)
+        begin[seen], count[seen] = self.known_begin[at], self.known_count[at]
+        begin[~seen], count[~seen] = len(self.known_ids) + np.cumsum(counts) - counts, counts
+        pool = np.concatenate([self.known_ids, ids])
+        if len(self.known) < KNOWN_WORDS:
+            merged = np.concatenate([self.known, names[~seen]])
+            order = np.argsort(merged)
+            self.known, self.known_ids = merged[order], pool
+            self.known_begin = np.concatenate([self.known_begin, begin[~seen]])[order]
+            self.known_count = np.concatenate([self.known_count, count[~seen]])[order]
+        per_word = count[kind]
+        total = np.concatenate([[0], np.cumsum(per_word)])
+        return pool[suffixes.ranges(begin[kind], per_word)], total[np.searchsorted(starts, offsets)]
+
+    def _encode_distinct(self, data: np.ndarray, low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at data[low:low + size] in a row, and how many each has."""
         text = np.frombuffer(data[suffixes.ranges(low, size)].tobytes().decode().replace(" ", BLANK).encode("utf-32-le"), np.uint32)
         chars = np.diff(np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[np.stack([low, low + size], 1)], axis=1).ravel()
         at = np.cumsum(chars) - chars
@@ -189,9 +212,7 @@ class Pieces:
         order, counts, ids = np.concatenate(order), np.concatenate(counts), np.concatenate(parts)
         begin, count = np.zeros(len(order), int), np.zeros(len(order), int)
         begin[order], count[order] = np.cumsum(counts) - counts, counts
-        per_word = count[kind]
-        total = np.concatenate([[0], np.cumsum(per_word)])
-        return ids[suffixes.ranges(begin[kind], per_word)], total[np.searchsorted(starts, offsets)]
+        return ids[suffixes.ranges(begin, count)], count
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts in a row and their offsets."""
@@ -216,7 +237,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in words.slices(batch, size=4 * words.SLICE_BYTES):
+            for rows in words.slices(batch):
                 ids, first = load(model).encode(*words.text_bytes(pc.replace_substring(rows.column("text"), BLANK, " ")))
                 found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))
                 yield from packs.with_columns(pa.Table.from_batches([rows]).drop(["text"]), ids=found).combine_chunks().to_batches()

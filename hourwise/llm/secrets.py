@@ -27,6 +27,8 @@ IDENTIFIER = r"[A-Za-z0-9+/_=-]{16,}"
 
 #: A string must be exp(LEAST_RATIO) times as likely among secrets as among identifiers.
 LEAST_RATIO = 12.0
+#: How many observations the overall frequency of characters counts for.
+BACKGROUND = 20
 
 _SPANS = "array<struct<start:int,end:int,text:string>>"
 
@@ -69,20 +71,22 @@ def _matches(texts: DataFrame) -> DataFrame:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of each pair of neighbouring characters, from strings (text, secret).
 
-    Only the counts of pairs leave the cluster. Unseen pairs count half; without samples of one
-    kind all ratios are 0.
+    Only the counts of pairs leave the cluster. A character after which little was seen is followed by others
+    as often as they occur at all. Without samples of one kind all ratios are 0.
     """
     size = len(ALPHABET) + 1
     place = lambda at: F.instr(F.lit(ALPHABET), F.substring("text", at, F.lit(1)))
     at = samples.where("length(text) > 1").select("secret", "text", F.explode(F.sequence(F.lit(1), F.length("text") - 1)).alias("at"))
     pairs = at.groupBy("secret", place(F.col("at")).alias("a"), place(F.col("at") + 1).alias("b")).count().collect()
-    counts = {secret: [0.5] * (size * size) for secret in (True, False)}
-    for x in pairs:
-        counts[x.secret][x.a * size + x.b] += x["count"]
     if len({x.secret for x in pairs}) < 2:
         return [0.0] * (size * size)
-    after = {secret: [sum(n[i * size : (i + 1) * size]) for i in range(size)] for secret, n in counts.items()}
-    return [math.log(counts[True][i] / after[True][i // size]) - math.log(counts[False][i] / after[False][i // size]) for i in range(size * size)]
+    likely = {}
+    for secret in (True, False):
+        counts = {(x.a, x.b): x["count"] for x in pairs if x.secret == secret}
+        first, second = ([sum(n for pair, n in counts.items() if pair[side] == i) for i in range(size)] for side in (0, 1))
+        share = [(n + 0.5) / (sum(second) + 0.5 * size) for n in second]
+        likely[secret] = [math.log((counts.get((a, b), 0) + BACKGROUND * share[b]) / (first[a] + BACKGROUND)) for a in range(size) for b in range(size)]
+    return [x - y for x, y in zip(likely[True], likely[False], strict=True)]
 
 
 def _ratio(text: Column, model: list[float]) -> Column:

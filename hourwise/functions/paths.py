@@ -27,7 +27,7 @@ def file_version(path: str | Column, prefixes: Sequence[str] = ("weather_",)) ->
     """
     p = _col(path)
     alternatives = "|".join(re.escape(prefix) for prefix in prefixes)
-    iso = F.regexp_replace(p, f"^.*(?:{alternatives}){_STAMP}\\.json$", "$1 $2:$3:$4")
+    iso = F.regexp_replace(p, f"^(?s:.*)(?:{alternatives}){_STAMP}\\.json\\z", "$1 $2:$3:$4")
     return F.when(iso != p, iso.try_cast("timestamp_ntz"))
 
 

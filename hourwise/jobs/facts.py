@@ -18,6 +18,10 @@ from hourwise.plans.warehouse import materialize
 from hourwise.specs import AIR_QUALITY, KPI_BY_METRIC, WEATHER
 
 
+# File names of either feed carry a version.
+PREFIXES = (WEATHER.prefix, AIR_QUALITY.prefix)
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.hourly_facts(load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"))
 
@@ -36,7 +40,7 @@ def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pressure_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure minus that of the previous newest weather hour of the site, across gaps."""
-    weather = series.newest_hours(load(spark, data_dir, "weather_docs"), WEATHER, keep_day=True)
+    weather = series.newest_hours(load(spark, data_dir, "weather_docs"), WEATHER, keep_day=True, prefixes=PREFIXES)
     kept = weather.where(F.col("time").isNotNull()).select("site_id", DAY, "time", "surface_pressure")
     out = series.previous_delta(kept, "surface_pressure", ["surface_pressure"], "surface_pressure_delta")
     return out.select("site_id", "time", "surface_pressure", "surface_pressure_delta")
@@ -44,7 +48,7 @@ def pressure_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pressure_slope_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure change over exactly 24 wall-clock hours, the unit of the pressure-slope KPI."""
-    weather = series.newest_hours(load(spark, data_dir, "weather_docs"), WEATHER)
+    weather = series.newest_hours(load(spark, data_dir, "weather_docs"), WEATHER, prefixes=PREFIXES)
     kept = weather.where(F.col("time").isNotNull()).select("site_id", "time", "surface_pressure")
     return series.change_over(kept, "surface_pressure", "surface_pressure_change_24h", hours=24)
 

@@ -15,13 +15,14 @@ from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, F
 KEYS = ("site_id",)
 
 
-def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, keep_day: bool = False) -> DataFrame:
+def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, keep_day: bool = False, prefixes: Sequence[str] | None = None) -> DataFrame:
     """Newest hours of one feed from bronze documents.
 
     Each path counts once with its earliest landing; the lists become hours;
     the version comes from the file name; per site and measurement day only
     the hours of the greatest-version files stay (ties kept; hours of a NULL
-    ``time`` form one group per site).
+    ``time`` form one group per site).  ``prefixes`` widens the accepted file
+    name prefixes (default: the feed's own).
 
     The rule is that of ``newest_per_day``, decided on one row per (file,
     day) instead of per hour: a rank over those small rows picks the winning
@@ -34,7 +35,7 @@ def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, ke
     """
     # The path filter is implied by the version one; stated, it is the filter
     # the join below would add, so both uses of ``first`` share one plan.
-    first = with_version(first_landing(docs), spec).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
+    first = with_version(first_landing(docs), spec, prefixes=prefixes).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
     lineage = ["_source_file", *keys, VERSION]
     hours = hourly_rows(first, spec, keep=lineage).withColumn(DAY, F.to_date("time"))
 

@@ -159,23 +159,18 @@ def test_document_days_equal_dates_of_exploded_hours(spark, data_root):
             assert got_all.exceptAll(want_all).count() == 0 and want_all.exceptAll(got_all).count() == 0, (sub, name)
 
 
-def test_attach_thresholds_lookup_equals_join(spark):
-    dim = dimensions.thresholds_dim(spark)
-    second = dimensions.thresholds_dim(spark, thresholds_id="strict").select(
-        "thresholds_id", *[(F.col(c) + 1).cast("int").alias(c) for c in dim.columns if c != "thresholds_id"]
-    )
-    both = dim.unionByName(second)
+def test_attach_thresholds_joins_one_and_many_configurations_alike(spark):
+    one = dimensions.thresholds_dim(spark)
+    others = [F.concat(F.lit("strict-"), F.col("n")).alias("thresholds_id"), *[(F.col(c) + F.col("n")).cast("int").alias(c) for c in one.columns if c != "thresholds_id"]]
+    many = one.unionByName(one.crossJoin(spark.range(1, 2001).withColumnRenamed("id", "n")).select(*others))
     facts = spark.createDataFrame(
-        [(1, T(2026, 1, 1), "trapezoid"), (1, T(2026, 1, 2), "strict"), (2, T(2026, 1, 1), "unknown"), (2, T(2026, 1, 2), None)],
+        [(1, T(2026, 1, 1), "trapezoid"), (1, T(2026, 1, 2), "strict-1"), (2, T(2026, 1, 1), "unknown"), (2, T(2026, 1, 2), None)],
         "site_id bigint, time timestamp_ntz, thresholds_id string",
     )
-    looked_up = dimensions.attach_thresholds(facts, both)
-    joined = dimensions.attach_thresholds(facts, both, max_lookup_rows=0)
-    assert "Join" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
-    assert [(f.name, f.dataType) for f in looked_up.schema] == [(f.name, f.dataType) for f in joined.schema]
-    assert looked_up.exceptAll(joined).count() == 0 and joined.exceptAll(looked_up).count() == 0
-    rows = {r["thresholds_id"]: r for r in looked_up.collect()}
-    assert set(rows) == {"trapezoid", "strict"} and rows["strict"]["wind_speed_10m_neg_slope_end"] == 40
+    assert [r["thresholds_id"] for r in dimensions.attach_thresholds(facts, one).collect()] == ["trapezoid"]
+    rows = {r["thresholds_id"]: r for r in dimensions.attach_thresholds(facts, many).collect()}
+    assert set(rows) == {"trapezoid", "strict-1"}
+    assert (rows["trapezoid"]["wind_speed_10m_neg_slope_end"], rows["strict-1"]["wind_speed_10m_neg_slope_end"]) == (39, 40)
 
 
 def test_stale_sites_flags_lagging_and_missing_feeds(spark):

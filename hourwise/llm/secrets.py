@@ -28,7 +28,7 @@ IDENTIFIER = r"[A-Za-z0-9+/_=-]{16,}"
 #: A string must be exp(LEAST_RATIO) times as likely among secrets as among identifiers.
 LEAST_RATIO = 12.0
 #: How many observations the overall frequency of characters counts for.
-BACKGROUND = 20
+BACKGROUND = 200
 
 _SPANS = "array<struct<start:int,end:int,text:string>>"
 

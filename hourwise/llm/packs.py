@@ -2,7 +2,7 @@
 
 Operators that look for text shared between documents need several passes, each of which sends
 compact numbers about every text through a shuffle and needs the answers next to the text again.
-`packed` bundles rows (about 2 MB of text each), deals the bundles out by their number and checkpoints
+`packed` bundles rows (about 1 MB of text each), deals the bundles out by their number and checkpoints
 them in the shared checkpoint folder. Later joins on that number move only the answers, never the
 texts. On the way there, every pack sends at most one message to each bucket, already combined within
 the pack: a value that a third of all texts hold arrives once per pack, so no bucket fills up with it.

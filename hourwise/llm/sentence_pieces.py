@@ -60,7 +60,7 @@ class Pieces:
                 self.left[i], self.right[i] = pair or (0, 0)
             codes = np.array([ord(x) for x in names[i]])
             self.size[i] = len(codes)
-            self.hash[i] = (_values(codes) * words._powers(_BASE, 4096)[: len(codes)]).sum(dtype=np.uint64)
+            self.hash[i] = (_values(codes) * words.powers(_BASE, len(codes))).sum(dtype=np.uint64)
         self.longest = int(self.size.max())
         self.known, self.known_ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.known_begin, self.known_count = np.zeros(0, int), np.zeros(0, int)
@@ -108,7 +108,7 @@ class Pieces:
         """
         stands = np.ones(len(a), bool)
         at, until, tie = np.arange(len(a)), np.full(len(a), _NEVER), np.zeros(len(a), bool)
-        power = words._powers(_BASE, 4096)
+        power = words.powers(_BASE, self.longest + 1)
         while len(at):
             across = self.find(self.hash[a] + self.hash[b] * power[self.size[a]])
             rank = np.where(across >= 0, self.rank[across], _NEVER)

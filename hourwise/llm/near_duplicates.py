@@ -98,24 +98,19 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = shared.join(weight, "node").groupBy("key").agg(F.max("weight").alias("best"))
     met = shared.select("key", "node").join(best, "key").select("node", F.col("best.n").alias("n"), F.col("best.node").alias("centre")).distinct()
     near = _apart(met, nodes).where(F.col("apart") < 2 * CHUNKS)
-    chosen = near.groupBy("node").agg(F.max(F.struct("n", "centre", "apart")).alias("best")).select("node", "best.centre", "best.apart")
-    chosen = shared.select("node").distinct().join(chosen, "node", "left")
-    own = materialize(chosen.select("node", F.coalesce("centre", "node").alias("centre"), F.coalesce("apart", F.lit(0)).alias("apart")))
-    centres = own.select("node", "centre")
+    chosen = near.groupBy("node").agg(F.max(F.struct("n", "centre")).alias("best")).select("node", "best.centre")
+    centres = materialize(shared.select("node").distinct().join(chosen, "node", "left").select("node", F.coalesce("centre", "node").alias("centre")))
     for _ in range(3):
         onward = centres.select(F.col("node").alias("centre"), F.col("centre").alias("next"))
         centres = centres.join(onward, "centre", "left").select("node", F.coalesce("next", "centre").alias("centre"))
     centres = materialize(centres)
 
-    placed = shared.select("key", "node").join(own.select("node", "centre"), "node")
+    placed = shared.select("key", "node").join(centres, "node")
     others = placed.select("key", F.col("centre").alias("other")).distinct()
     several = others.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    met = placed.join(several, "key").join(others, "key").where("other != centre").select("node", F.col("other").alias("centre")).distinct()
-    reach = own.groupBy("centre").agg(F.max("apart").alias("reach"))
-    met = _apart(met, nodes).join(reach, "centre").where(F.col("apart") < 2 * CHUNKS + F.col("reach")).select("node", "centre")
-    root = centres.select(F.col("node").alias("centre"), F.col("centre").alias("root"))
-    met = met.join(root, "centre", "left").select("node", F.coalesce("root", "centre").alias("root"))
-    return centres, met.join(centres, "node").where("root < centre").select("node", F.col("root").alias("centre")).distinct()
+    met = placed.join(several, "key").join(others, "key").where("other < centre").select("node", F.col("other").alias("centre")).distinct()
+    reach = _apart(centres, nodes).groupBy("centre").agg(F.max("apart").alias("reach"))
+    return centres, _apart(met, nodes).join(reach, "centre").where(F.col("apart") < 2 * CHUNKS + F.col("reach")).select("node", "centre")
 
 
 def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

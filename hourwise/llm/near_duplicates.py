@@ -108,9 +108,13 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = shared.select("key", "node").join(centres, "node")
     others = placed.select("key", F.col("centre").alias("other")).distinct()
     several = others.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    met = placed.join(several, "key").join(others, "key").where("other < centre").select("node", F.col("other").alias("centre")).distinct()
     reach = _apart(centres, nodes).groupBy("centre").agg(F.max("apart").alias("reach"))
-    return centres, _apart(met, nodes).join(reach, "centre").where(F.col("apart") < 2 * CHUNKS + F.col("reach")).select("node", "centre")
+    reach = reach.join(nodes.select(F.col("node").alias("centre"), F.col("signature").alias("theirs")), "centre").withColumnRenamed("centre", "other")
+    asking = placed.join(several, "key").join(nodes.select("node", "signature"), "node").alias("asking")
+    asked = others.join(several, "key").join(reach, "other").alias("asked")
+    near = (F.col("other") < F.col("centre")) & (_distance("signature", "theirs") < 2 * CHUNKS + F.col("reach"))
+    met = asking.join(asked, (F.col("asking.key") == F.col("asked.key")) & near)
+    return centres, met.select("node", F.col("other").alias("centre")).distinct()
 
 
 def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

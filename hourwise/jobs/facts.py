@@ -31,6 +31,22 @@ def hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facts(spark, data_dir)
 
 
+def facts_in_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with temperatures in °C, so that scores and ranges compare like with like."""
+    return series.facts_in_celsius(load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"))
+
+
+def facts_from_partial_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with the hours of documents that lack one of their measure lists."""
+    return series.hourly_facts(load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"), partial=True)
+
+
+def facts_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table from weather hours of the old layout and of files that came after it."""
+    tables = (load(spark, data_dir, name) for name in ("weather_hourly_legacy", "weather_docs", "aq_docs"))
+    return series.facts_across_layouts(*tables)
+
+
 def align_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest weather and air-quality hours of each site paired on exact time."""
     weather = series.newest_hours(load(spark, data_dir, "weather_docs"), WEATHER, keep_day=True)

@@ -5,6 +5,8 @@ over the stored tables registered as views under their names.  Tests run it
 next to the Spark job and compare the rows.
 """
 
+import re
+
 # Newest weather hours: earliest landing per path, identical rows once, lists
 # zipped by position, version from the file name, greatest version per site/day.
 NEWEST_WEATHER_CTE = r"""
@@ -94,8 +96,8 @@ facts AS (
   SELECT *,
     surface_pressure - lag(surface_pressure) OVER (PARTITION BY site_id ORDER BY time,
       temperature_2m NULLS FIRST, relative_humidity_2m NULLS FIRST, apparent_temperature NULLS FIRST,
-      wind_speed_10m NULLS FIRST, surface_pressure NULLS FIRST, cloud_cover NULLS FIRST, uv_index NULLS FIRST,
-      pm2_5 NULLS FIRST, ozone NULLS FIRST, european_aqi NULLS FIRST) AS surface_pressure_delta,
+      wind_speed_10m NULLS FIRST, cloud_cover NULLS FIRST, uv_index NULLS FIRST,
+      pm2_5 NULLS FIRST, ozone NULLS FIRST, european_aqi NULLS FIRST, surface_pressure NULLS FIRST) AS surface_pressure_delta,
     'trapezoid' AS thresholds_id
   FROM aligned
 )
@@ -298,3 +300,13 @@ ATTACH_THRESHOLDS_SQL = FACTS_CTE + r"""
 SELECT f.site_id, f.time, d.*
 FROM facts f JOIN (""" + THRESHOLDS_DIM_SQL + r""") d ON f.thresholds_id = d.thresholds_id
 """
+
+
+def _partial(sql: str) -> str:
+    """`sql` with one hour per element of ``time``, whichever measure lists a document lacks."""
+    sql = re.sub(r"unnest\(range\(greatest\(len\(hourly\.time\).*?\)\)\)\) AS i", "unnest(range(len(hourly.time))) AS i", sql, flags=re.DOTALL)
+    return re.sub(r"(WHERE hourly\.time IS NOT NULL)(\s+AND hourly\.\w+ IS NOT NULL)+", r"\1", sql)
+
+
+# Every element of a document's time list is an hour, with NULL for what the document lacks.
+FACTS_FROM_PARTIAL_DOCUMENTS_SQL = _partial(HOURLY_FACTS_SQL)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from hourwise.functions.paths import file_version
@@ -32,6 +33,20 @@ def _zipped(spec: FeedSpec, fields: Sequence[str]) -> Column:
     return F.arrays_zip(*[F.col("hourly")[f].alias(f) for f in fields])
 
 
+def fill_missing_lists(docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Cut each measure list to the length of ``time``; a NULL list counts as an empty one.
+
+    ``hourly_rows`` then gives one row per element of ``time``, with NULL for what a document lacks,
+    instead of dropping the hours of a document without one of its lists.
+    """
+    times = F.col("hourly")["time"]
+    hourly = F.col("hourly")
+    for m, kind in spec.measures:
+        known = F.coalesce(F.col("hourly")[m], F.array().cast(T.ArrayType(kind)))
+        hourly = hourly.withField(m, F.slice(known, 1, F.coalesce(F.size(times), F.lit(0))))
+    return docs.withColumn("hourly", hourly)
+
+
 def hourly_rows(docs: DataFrame, spec: FeedSpec, keep: Sequence[str] = LINEAGE) -> DataFrame:
     """One row per document and position of its parallel ``hourly`` lists.
 

@@ -8,21 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourwise.operators.normalize import first_landing, hourly_rows, with_version
-from hourwise.operators.versions import DAY, VERSION
+from hourwise.operators.normalize import covered_days, fill_missing_lists, first_landing, hourly_rows, versioned_hours, with_version
+from hourwise.operators.versions import DAY, VERSION, newest_per_day, resolve_version, with_site_from_path
 from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, FeedSpec
 
 KEYS = ("site_id",)
 
+# Facts of equal time are ordered by these, then by pressure.
+TIE_BREAK = [m for m in FACT_MEASURES if m != "surface_pressure"]
 
-def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, keep_day: bool = False, prefixes: Sequence[str] | None = None) -> DataFrame:
+
+def newest_hours(
+    docs: DataFrame,
+    spec: FeedSpec,
+    keys: Sequence[str] = KEYS,
+    keep_day: bool = False,
+    prefixes: Sequence[str] | None = None,
+    partial: bool = False,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Newest hours of one feed from bronze documents.
 
     Each path counts once with its earliest landing; the lists become hours;
     the version comes from the file name; per site and measurement day only
     the hours of the greatest-version files stay (ties kept; hours of a NULL
     ``time`` form one group per site).  ``prefixes`` widens the accepted file
-    name prefixes (default: the feed's own).
+    name prefixes (default: the feed's own).  With ``partial``, a document
+    that lacks a measure list keeps its hours, with NULL there.  ``carry``
+    names further document columns that its hours keep.
 
     The rule is that of ``newest_per_day``, decided on one row per (file,
     day) instead of per hour: a rank over those small rows picks the winning
@@ -36,18 +49,17 @@ def newest_hours(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS, ke
     # The path filter is implied by the version one; stated, it is the filter
     # the join below would add, so both uses of ``first`` share one plan.
     first = with_version(first_landing(docs), spec, prefixes=prefixes).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
-    lineage = ["_source_file", *keys, VERSION]
-    hours = hourly_rows(first, spec, keep=lineage).withColumn(DAY, F.to_date("time"))
-
-    file_days = hours.select("_source_file", *keys, DAY, VERSION).distinct()
+    if partial:
+        first = fill_missing_lists(first, spec)
+    file_days = first.select("_source_file", *keys, F.explode(covered_days(spec)).alias(DAY), VERSION).distinct()
     by_day = Window.partitionBy(*keys, DAY).orderBy(F.col(VERSION).desc())
     won = file_days.withColumn("_rank", F.rank().over(by_day)).where(F.col("_rank") == 1)
     won_days = won.groupBy("_source_file").agg(F.collect_list(_day_tag(keys)).alias("_won"))
 
     winners = first.join(won_days, on="_source_file", how="inner")
-    kept = hourly_rows(winners, spec, keep=[*lineage, "_won"]).withColumn(DAY, F.to_date("time"))
+    kept = hourly_rows(winners, spec, keep=["_source_file", *keys, VERSION, *carry, "_won"]).withColumn(DAY, F.to_date("time"))
     kept = kept.where(F.array_contains("_won", _day_tag(keys)))
-    out = ["_source_file", *keys, "time", *spec.measure_names, VERSION]
+    out = ["_source_file", *keys, "time", *spec.measure_names, VERSION, *carry]
     return kept.select(*out, DAY) if keep_day else kept.select(*out)
 
 
@@ -56,16 +68,17 @@ def _day_tag(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys], F.col(DAY))
 
 
-def align_feeds(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS, on_day: bool = False) -> DataFrame:
+def align_feeds(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS, on_day: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Inner equi-join of the two feeds on keys and exact ``time``.
 
     An hour missing from either feed drops; NULL times never match; repeated
     hours multiply.  With ``on_day`` both sides carry ``_day`` (the date of
     ``time``) and it joins too; as ``time`` fixes the day this changes no
     match, and the day stays on the rows for the per-day delta window.
+    ``carry`` names further weather columns to keep.
     """
     on = [*keys, DAY, "time"] if on_day else [*keys, "time"]
-    w = weather.select(*on, *WEATHER.measure_names)
+    w = weather.select(*on, *WEATHER.measure_names, *carry)
     a = aq.select(*on, *AIR_QUALITY.measure_names)
     return w.join(a, on=on, how="inner")
 
@@ -142,18 +155,51 @@ def change_over(
 FACT_COLUMNS = ["site_id", "time", *FACT_MEASURES, "surface_pressure_delta", "thresholds_id"]
 
 
-def hourly_facts(weather_docs: DataFrame, aq_docs: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def hourly_facts(weather_docs: DataFrame, aq_docs: DataFrame, keys: Sequence[str] = KEYS, partial: bool = False) -> DataFrame:
     """The fact table: newest hours of both feeds aligned on time, with the pressure delta.
 
     ``surface_pressure_delta`` is pressure minus that of the previous fact of
-    the same site, equal times ordered by the measures in column order.  Every
-    fact carries the constant thresholds key.
+    the same site, equal times ordered by the other measures in column order, then
+    by pressure.  Every fact carries the constant thresholds key.  With
+    ``partial``, documents that lack a measure list count too.
     """
-    weather = newest_hours(weather_docs, WEATHER, keys, keep_day=True)
-    aq = newest_hours(aq_docs, AIR_QUALITY, keys, keep_day=True)
+    weather = newest_hours(weather_docs, WEATHER, keys, keep_day=True, partial=partial)
+    return facts_of_hours(weather, newest_hours(aq_docs, AIR_QUALITY, keys, keep_day=True, partial=partial), keys)
+
+
+def facts_of_hours(weather: DataFrame, aq: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The fact table from both feeds' newest hours, which carry their ``_day``."""
     aligned = align_feeds(weather, aq, keys, on_day=True)
-    with_delta = previous_delta(aligned, "surface_pressure", FACT_MEASURES, "surface_pressure_delta", keys)
-    return tag_facts(with_delta, keys)
+    return tag_facts(previous_delta(aligned, "surface_pressure", TIE_BREAK, "surface_pressure_delta", keys), keys)
+
+
+def facts_in_celsius(weather_docs: DataFrame, aq_docs: DataFrame) -> DataFrame:
+    """The fact table with both temperatures in °C, whatever unit a document delivers.
+
+    A value counts as Fahrenheit if its own document gives the unit ``°F`` for that measure.  The order of
+    facts with equal times, and so the pressure delta, is that of the values as delivered.
+    """
+    temperatures = ("temperature_2m", "apparent_temperature")
+    flags = {m: f"_{m}_in_fahrenheit" for m in temperatures}
+    flagged = weather_docs.withColumns({flag: F.col("hourly_units")[m].eqNullSafe("°F") for m, flag in flags.items()})
+    weather = newest_hours(flagged, WEATHER, keep_day=True, carry=list(flags.values()))
+    aligned = align_feeds(weather, newest_hours(aq_docs, AIR_QUALITY, keep_day=True), on_day=True, carry=list(flags.values()))
+    facts = previous_delta(aligned, "surface_pressure", TIE_BREAK, "surface_pressure_delta")
+    return tag_facts(facts.withColumns({m: F.when(F.col(flag), (F.col(m) - 32) * 5 / 9).otherwise(F.col(m)) for m, flag in flags.items()}))
+
+
+def facts_across_layouts(old_hours: DataFrame, weather_docs: DataFrame, aq_docs: DataFrame) -> DataFrame:
+    """The fact table from weather hours stored partly with their version on each row and partly as documents.
+
+    Old rows count if their file still has a document; the version in its name beats the stored one.  Files
+    without old rows give the hours of their documents.
+    """
+    files = with_version(weather_docs.select("_source_file").distinct(), WEATHER)
+    old = with_site_from_path(resolve_version(old_hours, files))
+    new_docs = weather_docs.join(old_hours.select("_source_file").distinct(), "_source_file", "left_anti")
+    new = versioned_hours(first_landing(new_docs), WEATHER)
+    weather = newest_per_day(new.unionByName(old.select(*new.columns)), keep_day=True)
+    return facts_of_hours(weather, newest_hours(aq_docs, AIR_QUALITY, keep_day=True))
 
 
 def tag_facts(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

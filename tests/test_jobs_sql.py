@@ -25,6 +25,7 @@ PAIRS = [
     (facts.calendar_rollup_iso_week, facts_sql.CALENDAR_ROLLUP_ISO_WEEK_SQL),
     (facts.calendar_rollup_month, facts_sql.CALENDAR_ROLLUP_MONTH_SQL),
     (facts.kpi_daily_scores, facts_sql.KPI_DAILY_SCORES_SQL),
+    (facts.facts_from_partial_documents, facts_sql.FACTS_FROM_PARTIAL_DOCUMENTS_SQL),
     (facts.kpi_weekly_scores, facts_sql.KPI_WEEKLY_SCORES_SQL),
     (silver.weather_hourly, silver_sql.WEATHER_HOURLY_SQL),
     (silver.air_quality_hourly, silver_sql.AIR_QUALITY_HOURLY_SQL),

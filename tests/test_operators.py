@@ -41,16 +41,13 @@ def _versioned(spark, rows):
     return spark.createDataFrame(rows, "_source_file string, site_id bigint, time timestamp_ntz, source_file_timestamp timestamp_ntz")
 
 
-def test_newest_per_day_reference_case(spark):
-    rows = [
-        ("weather_2026-08-28_04-00-00.json", 1, T(2026, 8, 28, 0), T(2026, 8, 28, 4)),
-        ("weather_2026-08-28_05-00-00.json", 1, T(2026, 8, 28, 0), T(2026, 8, 28, 5)),
-        ("weather_2026-08-28_05-00-00.json", 1, T(2026, 8, 28, 1), T(2026, 8, 28, 5)),
-        ("weather_2026-08-27_12-00-00.json", 1, T(2026, 8, 27, 0), T(2026, 8, 27, 12)),
-        ("weather_old.json", 1, T(2026, 8, 26, 0), None),
-    ]
-    kept = versions.newest_per_day(_versioned(spark, rows)).collect()
-    assert sorted(r["_source_file"] for r in kept) == ["weather_2026-08-27_12-00-00.json", "weather_2026-08-28_05-00-00.json", "weather_2026-08-28_05-00-00.json"]
+def test_newest_per_day_judges_each_day_of_a_file_alone(spark):
+    # Made-up files: a two-day forecast, then a re-issue of its second day, and a file without a version.
+    rows = [("forecast", 7, T(2026, 3, 9, 22), T(2026, 3, 9, 1)), ("forecast", 7, T(2026, 3, 10, 2), T(2026, 3, 9, 1)),
+            ("forecast", 7, T(2026, 3, 10, 3), T(2026, 3, 9, 1)), ("second day", 7, T(2026, 3, 10, 3), T(2026, 3, 10, 1)),
+            ("no version", 7, T(2026, 3, 11, 5), None)]
+    kept = {(r["_source_file"], r["time"]) for r in versions.newest_per_day(_versioned(spark, rows)).collect()}
+    assert kept == {("forecast", T(2026, 3, 9, 22)), ("second day", T(2026, 3, 10, 3))}
 
 
 def test_newest_per_day_ties_partial_reissue_and_sites(spark):
@@ -64,17 +61,12 @@ def test_newest_per_day_ties_partial_reissue_and_sites(spark):
 
 
 def test_resolve_version_prefers_metadata_and_drops_orphans(spark):
-    legacy = spark.createDataFrame(
-        [("weather_old.json", T(2026, 8, 26), T(2026, 8, 26, 9)), ("weather_2026-08-28_05-00-00.json", T(2026, 8, 28), T(2026, 8, 28, 5, 11)),
-         ("deleted.json", T(2026, 8, 28), T(2026, 8, 28, 9))],
-        "_source_file string, time timestamp_ntz, source_file_timestamp timestamp_ntz",
-    )
-    meta = spark.createDataFrame(
-        [("weather_old.json", None), ("weather_2026-08-28_05-00-00.json", T(2026, 8, 28, 5))],
-        "_source_file string, source_file_timestamp timestamp_ntz",
-    )
-    out = {r["_source_file"]: r["source_file_timestamp"] for r in versions.resolve_version(legacy, meta).collect()}
-    assert out == {"weather_old.json": T(2026, 8, 26, 9), "weather_2026-08-28_05-00-00.json": T(2026, 8, 28, 5)}
+    layout = "_source_file string, source_file_timestamp timestamp_ntz"
+    stored = [("named", T(2025, 10, 3, 18)), ("named", None), ("unnamed", T(2025, 10, 4, 18)), ("unnamed", None), ("gone", T(2025, 10, 5, 18))]
+    known = [("named", T(2025, 10, 3, 6, 5)), ("unnamed", None), ("never stored", T(2025, 10, 6))]
+    out = versions.resolve_version(spark.createDataFrame(stored, layout), spark.createDataFrame(known, layout)).collect()
+    assert sorted(map(str, ((r["_source_file"], r["source_file_timestamp"]) for r in out))) == sorted(map(str, [
+        ("named", T(2025, 10, 3, 6, 5)), ("named", T(2025, 10, 3, 6, 5)), ("unnamed", T(2025, 10, 4, 18)), ("unnamed", None)]))
 
 
 def test_previous_delta_matches_one_window_over_the_whole_series(spark):
@@ -114,9 +106,10 @@ def test_thresholds_and_time_dim(spark):
     assert dim["thresholds_id"] == "trapezoid" and len(dim) == 35
     assert dim["surface_pressure_delta_pos_slope_start"] == -5 and dim["wind_speed_10m_neg_slope_end"] == 39
     assert "surface_pressure_neg_slope_start" not in dim and "european_aqi_pos_slope_start" not in dim
-    facts = spark.createDataFrame([(T(2026, 8, 28, 13),), (T(2026, 8, 28, 13),), (T(2026, 8, 28, 14),), (T(2026, 1, 1),)], "time timestamp_ntz")
-    rows = {r["time"]: r for r in dimensions.time_dim(facts).collect()}
-    assert len(rows) == 3 and (rows[T(2026, 1, 1)]["week"], rows[T(2026, 1, 1)]["month"], rows[T(2026, 1, 1)]["year"]) == (1, 1, 2026)
+    # The first of January 2027 lies in the last ISO week of 2026.
+    facts = spark.createDataFrame([(T(2027, 1, 1, 6),), (T(2027, 1, 1, 6),), (T(2026, 12, 31, 6),)], "time timestamp_ntz")
+    rows = {r["time"]: (r["week"], r["month"], r["year"]) for r in dimensions.time_dim(facts).collect()}
+    assert rows == {T(2027, 1, 1, 6): (53, 1, 2027), T(2026, 12, 31, 6): (53, 12, 2026)}
 
 
 def test_newest_hours_by_file_day_equals_rank_over_hours(spark, data_root):
@@ -210,3 +203,54 @@ def test_landing_delays_use_wall_clock_differences(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row["feed"], row["files"], row["late_files"]) == ("weather", 2, 1)
     assert row["max_delay_hours"] == 36.0 and row["mean_delay_hours"] == (0.5 + 36.0) / 2
+
+
+def _weather_docs(spark, rows):
+    """Made-up documents of one hour list each: (path, °F for temperature_2m, hours, temperatures, pressures)."""
+    texts = ", ".join(f"{m}: string" for m in ["time", *WEATHER.measure_names])
+    lists = ", ".join(f"{m}: array<{t.simpleString()}>" for m, t in WEATHER.measures)
+    docs = []
+    for path, fahrenheit, hours, temperature, pressure in rows:
+        values = {m: [1] * len(hours) if t.simpleString() == "bigint" else [1.0] * len(hours) for m, t in WEATHER.measures}
+        values |= {"temperature_2m": temperature, "surface_pressure": pressure}
+        units = {m: "" for m in ["time", *WEATHER.measure_names]} | {"temperature_2m": "°F" if fahrenheit else "°C"}
+        docs.append((path, 1, {"time": hours} | values, units, T(2026, 1, 1)))
+    return spark.createDataFrame(docs, f"_source_file string, site_id bigint, hourly struct<time: array<string>, {lists}>, hourly_units struct<{texts}>, file_modified_at timestamp_ntz")
+
+
+HOURS = ["2026-01-01T00:00", "2026-01-01T01:00"]
+AQ_ROW = ("site_id=1/aq_2026-01-01_00-00-05.json", 1, (HOURS, [5.0, 6.0], [7.0, 8.0], [9, 10]), T(2026, 1, 1))
+
+
+def test_facts_in_celsius_convert_by_each_document_and_measure(spark):
+    for fahrenheit, want in ((True, [(0.0, 1.0, None), (100.0, 1.0, 2.0)]), (False, [(32.0, 1.0, None), (212.0, 1.0, 2.0)])):
+        docs = _weather_docs(spark, [("site_id=1/weather_2026-01-01_00-00-00.json", fahrenheit, HOURS, [32.0, 212.0], [1000.0, 1002.0])])
+        facts = series.facts_in_celsius(docs, _aq_docs(spark, [AQ_ROW])).orderBy("time").collect()
+        assert [(r["temperature_2m"], r["apparent_temperature"], r["surface_pressure_delta"]) for r in facts] == want
+
+
+def test_partial_documents_keep_their_hours_only_if_asked(spark):
+    # The newer document lacks its temperatures and one of its pressures.
+    docs = _weather_docs(spark, [
+        ("site_id=1/weather_2026-01-01_00-00-00.json", False, HOURS, [3.0, 4.0], [1000.0, 1001.0]),
+        ("site_id=1/weather_2026-01-01_06-00-00.json", False, HOURS, None, [990.0]),
+    ])
+    aq = _aq_docs(spark, [AQ_ROW])
+    found = {partial: [(r["temperature_2m"], r["surface_pressure"]) for r in series.hourly_facts(docs, aq, partial=partial).orderBy("time").collect()] for partial in (False, True)}
+    assert found == {False: [(3.0, 1000.0), (4.0, 1001.0)], True: [(None, 990.0), (None, None)]}
+
+
+def test_facts_across_layouts_take_old_rows_of_known_files_and_new_documents(spark):
+    # Old rows: of a file without a stamp, whose stored version is newest, and of a file that is gone.
+    docs = _weather_docs(spark, [
+        ("site_id=1/weather_old.json", False, HOURS, [1.0, 1.0], [1000.0, 1000.0]),
+        ("site_id=1/weather_2026-01-01_00-00-00.json", False, HOURS, [2.0, 2.0], [1001.0, 1001.0]),
+    ])
+    names = ", ".join(f"{m} {t.simpleString()}" for m, t in WEATHER.measures)
+    values = {"temperature_2m": 30.0, "relative_humidity_2m": 1, "cloud_cover": 1}
+    row = [values.get(m, 5.0) for m in WEATHER.measure_names]
+    old = spark.createDataFrame(
+        [("site_id=1/weather_old.json", T(2026, 1, 1, 1), *row, T(2026, 1, 1, 18)), ("site_id=1/weather_gone.json", T(2026, 1, 1), *row, T(2026, 1, 2))],
+        f"_source_file string, time timestamp_ntz, {names}, source_file_timestamp timestamp_ntz")
+    facts = series.facts_across_layouts(old, docs, _aq_docs(spark, [AQ_ROW])).collect()
+    assert [(r["time"], r["temperature_2m"]) for r in facts] == [(T(2026, 1, 1, 1), 30.0)]

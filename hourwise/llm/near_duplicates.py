@@ -29,6 +29,9 @@ _ORDERS = np.random.default_rng(11).integers(1, 2**63, CHUNKS * WIDTH, dtype=np.
 #: Shingle hashes are cut to this length; the text's place in its batch has the rest of 64 bits.
 _HASH_BITS = 52
 
+#: Signatures of linked documents differ in fewer values than this: at a similarity of 0.8, all but 4 in 10**8 pairs do.
+UNLIKE = 3 * CHUNKS
+
 #: Documents that one block of a centre's surroundings holds on average.
 BLOCK = 500
 
@@ -88,7 +91,7 @@ def _keys(nodes: DataFrame) -> DataFrame:
 def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(node, centre) for all nodes that share a key, and (node, centre) of other surroundings they may reach into.
 
-    A node's centre is, of those that share a key with it and differ in less than 2 * CHUNKS values, the one that
+    A node's centre is, of those that share a key with it and differ in less than UNLIKE values, the one that
     shares most keys with others; centres that have a centre themselves pass theirs on. A node reaches into
     other surroundings if it meets a member there and, as distances add up at most, isn't too far from their centre.
     """
@@ -97,7 +100,7 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     weight = shared.groupBy("node").agg(F.struct(F.sum("n").alias("n"), "node").alias("weight"))
     best = shared.join(weight, "node").groupBy("key").agg(F.max("weight").alias("best"))
     met = shared.select("key", "node").join(best, "key").select("node", F.col("best.n").alias("n"), F.col("best.node").alias("centre")).distinct()
-    near = _apart(met, nodes).where(F.col("apart") < 2 * CHUNKS)
+    near = _apart(met, nodes).where(F.col("apart") < UNLIKE)
     chosen = near.groupBy("node").agg(F.max(F.struct("n", "centre")).alias("best")).select("node", "best.centre")
     centres = materialize(shared.select("node").distinct().join(chosen, "node", "left").select("node", F.coalesce("centre", "node").alias("centre")))
     for _ in range(3):
@@ -112,7 +115,7 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     reach = reach.join(nodes.select(F.col("node").alias("centre"), F.col("signature").alias("theirs")), "centre").withColumnRenamed("centre", "other")
     asking = placed.join(several, "key").join(nodes.select("node", "signature"), "node").alias("asking")
     asked = others.join(several, "key").join(reach, "other").alias("asked")
-    near = (F.col("other") < F.col("centre")) & (_distance("signature", "theirs") < 2 * CHUNKS + F.col("reach"))
+    near = (F.col("other") < F.col("centre")) & (_distance("signature", "theirs") < UNLIKE + F.col("reach"))
     met = asking.join(asked, (F.col("asking.key") == F.col("asked.key")) & near)
     return centres, met.select("node", F.col("other").alias("centre")).distinct()
 

@@ -84,6 +84,14 @@ def test_near_duplicates(docs):
     assert Counter(tuple(x) for x in near_duplicates.near_duplicates(docs, 3, 85).collect()) == want
 
 
+def test_pairs_at_the_least_similarity_are_all_linked(spark):
+    # made-up pairs that share 40 of 50 words
+    pair = lambda i: [" ".join([*(f"w{i}x{j}" for j in range(40)), *(f"{own}{i}x{j}" for j in range(5))]) for own in "ab"]
+    rows = [(2 * i + k, text) for i in range(4000) for k, text in enumerate(pair(i))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80)
+    assert found.where("kept").count() == 4000
+
+
 def test_shards_are_even_and_their_slots_have_no_gaps(docs):
     rows = shards.assign_shards(docs, 3).collect()
     assert len(rows) == len(_rows())

@@ -2,13 +2,13 @@
 
 Each tree halves a sample of the vectors again and again at the median of their difference to two
 random members. All vectors are then led down all trees, and those of one leaf meet. A query visits leaves
-of all trees through one priority queue, the leaf behind the narrowest margin first, until it has met
-enough vectors. Among those, the nearest are chosen by exact cosines.
+of all trees in one order, the leaf behind the narrowest margins first. How many it visits is set for each
+table: so many that a sample of queries meets nearly all of its true neighbours, which are found by comparing
+the sample with the whole table. Among the vectors met, the nearest are chosen by exact cosines.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +21,10 @@ from hourwise.plans.warehouse import materialize
 #: The forest is fitted on about so many vectors at most; more of them would only move the medians a little.
 SAMPLE = 20_000
 TREES = 24
-#: Expected vectors in a leaf, and leaves that a query visits. More visits find more of the true neighbours.
+#: Expected vectors in a leaf, and leaves that a query visits at least.
 LEAF, VISITS = 128, 240
+#: Visits are set so that as many queries as this meet this share of their true neighbours.
+TRIALS, RECALL = 200, 0.95
 
 
 class Forest:
@@ -57,22 +59,29 @@ class Forest:
                 node[:] = 2 * node + 1 + (np.einsum("ij,ij->i", vectors, normals[node]) > borders[node])
         return found
 
-    def search(self, vector: np.ndarray, visits: int = VISITS) -> list[tuple[int, int]]:
-        """(tree, leaf) of the leaves to visit, the narrowest margin first, from one queue for all trees."""
+    def costs(self, vector: np.ndarray) -> np.ndarray:
+        """For each leaf of each tree, the squared margins on the way there that lie between it and the vector."""
         margins = self.normals @ vector - self.borders
-        inner = margins.shape[1]
-        queue = [(0.0, tree, 0) for tree in range(len(margins))]
-        found: list[tuple[int, int]] = []
-        while queue and len(found) < visits:
-            cost, tree, node = heapq.heappop(queue)
-            while node < inner:
-                margin = float(margins[tree, node])
-                near = 2 * node + 1 + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, 4 * node + 3 - near))
-                node = near
-            found.append((tree, node))
+        found = np.zeros((len(margins), 1), np.float32)
+        for level in range(self.depth):
+            own = margins[:, 2**level - 1 : 2 ** (level + 1) - 1]
+            found = np.stack([found + np.maximum(own, 0) ** 2, found + np.minimum(own, 0) ** 2], 2).reshape(len(margins), -1)
         return found
 
+    def search(self, vector: np.ndarray, visits: int = VISITS) -> tuple[np.ndarray, np.ndarray]:
+        """The trees and leaves to visit, the cheapest of all trees."""
+        costs = self.costs(vector)
+        best = np.argpartition(costs, visits - 1, axis=None)[:visits] if visits < costs.size else np.arange(costs.size)
+        trees, leaves = np.divmod(best, costs.shape[1])
+        return trees, leaves + 2**self.depth - 1
+
+    def visits(self, vector: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many leaves a search for `vector` must visit to meet each of the others."""
+        costs = self.costs(vector)
+        leaves = self.leaves(others) - (2**self.depth - 1)
+        reached = costs[np.arange(len(costs)), leaves].min(1)
+        return np.searchsorted(np.sort(costs, axis=None), reached, "right")
+
 
 def _valid(vectors: DataFrame) -> DataFrame:
     """(vec_id, key, vector): all vectors that have a direction, as doubles; key is equal for equal ones."""
@@ -117,6 +126,46 @@ def _unit(batch: pa.RecordBatch, size: int) -> np.ndarray:
     return vectors / np.abs(vectors).max(1, keepdims=True) / np.linalg.norm(vectors / np.abs(vectors).max(1, keepdims=True), axis=1, keepdims=True)
 
 
+def _true_neighbours(different: DataFrame, keys: np.ndarray, targets: np.ndarray, count: int) -> DataFrame:
+    """(query, vector): the `count` nearest other vectors to each target, by comparing it with all."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, places, vectors = np.zeros((len(keys), 0)), np.zeros((len(keys), 0), int), []
+        for batch in filter(len, batches):
+            own = targets @ _unit(batch, targets.shape[1]).T
+            own[keys[:, None] == batch.column("key").to_numpy()] = -np.inf
+            best = np.argsort(-own, axis=1)[:, :count]
+            known = np.unique(best)
+            scores = np.concatenate([scores, np.take_along_axis(own, best, 1)], 1)
+            places = np.concatenate([places, len(vectors) + np.searchsorted(known, best)], 1)
+            vectors += batch.column("vector").take(pa.array(known)).to_pylist()
+            best = np.argsort(-scores, axis=1)[:, :count]
+            scores, places = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best, 1)
+            known, at = np.unique(places, return_inverse=True)
+            vectors, places = [vectors[x] for x in known], at.reshape(places.shape)
+        query, column = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_pydict({"query": pa.array(query, pa.int64()), "score": scores[query, column], "vector": pa.array([vectors[x] for x in places[query, column]], pa.binary())})
+
+    found = different.select("key", "vector").mapInArrow(compare, "query long, score double, vector binary")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).select("query", "vector")
+
+
+def _needed_visits(forest: Forest, different: DataFrame, asked: DataFrame, size: int, count: int) -> int:
+    """How many leaves queries must visit on this table to meet RECALL of their true neighbours."""
+    sample = different.join(asked.select("key").distinct(), "key", "left_semi").orderBy("key").select("key", "vector").limit(TRIALS).toArrow()
+    if not len(sample):
+        return VISITS
+    batch = sample.combine_chunks().to_batches()[0]
+    targets = _unit(batch, size)
+    near = _true_neighbours(different, batch.column("key").to_numpy(), targets, count).toArrow()
+    if not len(near):
+        return VISITS
+    query, others = near.column("query").to_numpy(), _unit(near.combine_chunks().to_batches()[0], size).astype(np.float32)
+    needed = np.concatenate([forest.visits(targets[x].astype(np.float32), others[query == x]) for x in np.unique(query)])
+    return max(VISITS, int(np.quantile(needed, RECALL, method="higher")))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the `count` vectors found nearest to each query by cosine.
 
@@ -136,6 +185,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
     forest = Forest(sample.astype(np.float32), total)
     asked = valid.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select(F.col("vec_id").alias("query_id"), "key")
     asked = materialize(asked)
+    visits = _needed_visits(forest, different, asked, size, count)
 
     def cells(trees: np.ndarray, leaves: np.ndarray, rows: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         """One row for each cell (leaf of a tree) with its share of a batch."""
@@ -154,9 +204,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            found = [forest.search(x) for x in _unit(batch, size).astype(np.float32)]
-            visits = np.array([x for y in found for x in y])
-            yield cells(visits[:, 0], visits[:, 1], np.repeat(np.arange(len(found)), [len(x) for x in found]), batch)
+            found = [forest.search(x, visits) for x in _unit(batch, size).astype(np.float32)]
+            trees, leaves = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield cells(trees, leaves, np.repeat(np.arange(len(found)), [len(x) for x, _ in found]), batch)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         read = lambda table, name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)

@@ -4,11 +4,13 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards
+from hourwise.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -135,6 +137,18 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert scored.where("doc_id = 900").first().n_tokens == 1
 
 
+def test_neighbours_are_found_in_tables_with_many_leaves(spark, monkeypatch):
+    # with leaves of four vectors, this table has as many leaves as a much larger one
+    monkeypatch.setattr(neighbours, "Forest", partial(neighbours.Forest, leaf=4))
+    vectors = np.random.default_rng(8).normal(size=(10_000, 64))
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 200 = 0"), 5).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-(unit[::200] @ unit.T), axis=1)[:, 1:6]
+    true = {(200 * i, int(x)) for i, row in enumerate(best) for x in row}
+    assert len(true & {(x.query_id, x.vec_id) for x in found}) >= 0.9 * len(true)
+
+
 def test_neighbours_are_exact_in_small_tables_and_skip_odd_vectors(spark):
     draw = random.Random(5)
     rows = [(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(80)]

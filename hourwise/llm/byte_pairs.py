@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cache
 
 import numpy as np
@@ -19,7 +20,7 @@ def load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding in a tokenizer's JSON file, and the number of bytes of each id.
 
     Such files write bytes as characters: printable ones as they are, the others from U+0100 on.
-    Special tokens are left out, so their strings in a text are ordinary text.
+    Added tokens are left out; `encode` cuts texts at them first.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -32,9 +33,38 @@ def load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+@cache
+def added_tokens(path: str) -> tuple[re.Pattern[bytes], dict[bytes, int]]:
+    """What finds the added tokens of a tokenizer's JSON file in a text, the longest first, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        ids = {x["content"].encode(): x["id"] for x in json.load(file)["added_tokens"]}
+    return re.compile(b"|".join(re.escape(x) for x in sorted(ids, key=len, reverse=True)) or rb"(?!)"), ids
+
+
 def encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and each text's first one.
 
+    An added token's string in a text becomes its id, and the text on each side is encoded on its own.
+    """
+    pattern, added = added_tokens(path)
+    whole = data.tobytes()
+    if not pattern.search(whole):
+        return _encode(data, offsets, path)
+    found = [(a + x.start(), a + x.end(), added[x[0]]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True) for x in pattern.finditer(whole[a:b])]
+    starts, ends, numbers = np.array(found, np.int64).reshape(-1, 3).T
+    plain = ~words.covered(starts, ends, len(data))
+    kept = np.concatenate([[0], np.cumsum(plain)])
+    # each text's parts, one more than it has added tokens
+    before = np.searchsorted(starts, offsets)
+    edges = np.insert(kept[offsets], np.searchsorted(offsets, starts, "right"), kept[starts])
+    ids, first = _encode(data[plain], edges, path)
+    part = np.arange(len(starts)) + np.searchsorted(offsets, starts, "right")
+    return np.insert(ids, first[part], numbers), first[np.arange(len(offsets)) + before] + before
+
+
+def _encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """`encode` for texts without added tokens.
+
     Texts are cut before each space that a non-blank follows, where no token can lie across. Bytes that
     can begin a blank outside ASCII don't count as non-blank.
     """

@@ -162,6 +162,18 @@ def test_neighbours_are_exact_in_small_tables_and_skip_odd_vectors(spark):
     assert len(found) == 10
 
 
+def test_added_tokens_in_texts_get_their_ids():
+    import pyarrow as pa
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    end = "<|endoftext|>"
+    texts = [f"one{end}two", "", f"{end}", f"a  {end}  b \n {end}{end}é", "plain text", f" {end} x", "<|endof", "text|>", None, "last "]
+    ids, first = byte_pairs.encode(*words.text_bytes(pa.array(texts)), path)
+    library = tokenizers.Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 256, with_ids=True).collect()
     sequences = defaultdict(list)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +88,11 @@ _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
 
 #: Differences of this size in a feature are never odd, however much alike the texts of a group are.
 TOLERANCE = 0.15
-#: Estimates rest on this share of a group's texts, and on as many texts at least.
+#: Estimates rest on this share of a group's texts; a group with fewer texts is judged by a larger one.
 SUPPORT, LEAST_TEXTS = 0.75, 100
 STEPS = 4
+#: The group of all texts.
+ALL = "*"
 #: More groups than this aren't broadcast.
 BROADCAST_GROUPS = 50_000
 
@@ -115,22 +117,23 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"group": batch.column("group")} | {k: pa.array(list(v), pa.list_(pa.float64())) for k, v in fields.items()})
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
+def _estimates(rows: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(group, mean, inverse): the minimum covariance determinant estimates of each group.
 
     Starting from medians, each step takes the SUPPORT nearest texts of a group and estimates anew from them,
-    which lowers the determinant every time. Groups are only summed over, never gathered.
+    which lowers the determinant every time. Groups are only summed over, never gathered; small(frame) is a frame
+    with a row for each group, ready to be joined.
     """
     middle = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(_SIZE)))
     apart = [F.abs(F.col(f"x{i}") - F.col(f"m{i}")) for i in range(_SIZE)]
-    wide = rows.join(middle, "group").groupBy("group").agg(*(F.first(f"m{i}").alias(f"m{i}") for i in range(_SIZE)), *(F.percentile_approx(x, 0.5, 1000).alias(f"s{i}") for i, x in enumerate(apart)))
+    wide = rows.join(small(middle), "group").groupBy("group").agg(*(F.first(f"m{i}").alias(f"m{i}") for i in range(_SIZE)), *(F.percentile_approx(x, 0.5, 1000).alias(f"s{i}") for i, x in enumerate(apart)))
     scale = [1 / (F.pow(1.5 * F.col(f"s{i}"), 2) + TOLERANCE**2) for i in range(_SIZE)]
     found = materialize(wide.select("group", F.array(*(f"m{i}" for i in range(_SIZE))).alias("mean"), F.array(*(scale[i] if i == j else F.lit(0.0) for i, j in _PAIRS)).alias("inverse")))
     sums = [F.count("*").cast("double"), *(F.sum(f"x{i}") for i in range(_SIZE)), *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in _PAIRS)]
     for _ in range(STEPS):
-        far = rows.join(found, "group").select("group", *(f"x{i}" for i in range(_SIZE)), _distance().alias("distance"))
+        far = rows.join(small(found), "group").select("group", *(f"x{i}" for i in range(_SIZE)), _distance().alias("distance"))
         limit = far.groupBy("group").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
-        near = far.join(limit, "group").where("distance <= limit")
+        near = far.join(small(limit), "group").where("distance <= limit")
         found = materialize(near.groupBy("group").agg(F.array(*sums).alias("sums")).mapInArrow(_invert, "group string, mean array<double>, inverse array<double>"))
     return found
 
@@ -140,23 +143,24 @@ def judge(counted: DataFrame, furthest: float = 7.0) -> DataFrame:
 
     `counted` has lang, source and the COUNTS of `with_statistics`. base_failed: less than ten words, or over a
     fifth of the words in repeated windows of five. distance: the Mahalanobis distance from other texts of the same
-    language and source; sources with few texts are judged together within their language, and where even
-    those are few, distance is null. kept: neither failed nor further off than `furthest`.
+    language and source; where these are few, from all texts of the language, and where those are few too, from all
+    texts. Only a text without words has no distance. kept: neither failed nor further off than `furthest`.
     Null languages and sources are groups of their own.
     """
     part = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
     features = [x.alias(f"x{i}") for i, x in enumerate(_features())]
     language, source = part("lang").alias("language"), F.concat_ws("\n", part("lang"), part("source")).alias("source")
     rows = materialize(counted.where("n_words > 0").select(language, source, *features))
-    sizes = rows.groupBy("language", "source").agg(F.count("*").alias("n"))
-    large = F.col("n") >= LEAST_TEXTS
-    groups = sizes.select("source", F.when(large, F.col("source")).otherwise(F.col("language")).alias("group"))
-    groups = materialize(groups)
+    sizes = materialize(rows.groupBy("language", "source").agg(F.count("*").alias("n")))
+    spoken = sizes.groupBy("language").agg(F.sum("n").alias("spoken"))
+    group = F.when(F.col("n") >= LEAST_TEXTS, F.col("source")).when(F.col("spoken") >= LEAST_TEXTS, F.col("language")).otherwise(ALL)
+    groups = materialize(sizes.join(spoken, "language").select("language", "source", group.alias("group")))
     few = groups.count() <= BROADCAST_GROUPS
     small = lambda frame: F.broadcast(frame) if few else frame
-    placed = materialize(rows.join(small(groups), "source").select("group", *(f"x{i}" for i in range(_SIZE))))
-    enough = placed.groupBy("group").count().where(F.col("count") >= LEAST_TEXTS)
-    found = groups.join(_estimates(placed).join(enough, "group", "left_semi"), "group").select(F.col("source").alias("_source"), "mean", "inverse")
+    around = groups.select("source", F.explode(F.array("source", "language", F.lit(ALL))).alias("group"))
+    around = around.join(groups.select("group").distinct(), "group", "left_semi")
+    placed = materialize(rows.join(small(around), "source").select("group", *(f"x{i}" for i in range(_SIZE))))
+    found = groups.join(_estimates(placed, small), "group").select(F.col("source").alias("_source"), "mean", "inverse")
     own = counted.select("*", F.struct(*features, source.alias("source")).alias("_x"))
     joined = own.join(small(found), F.col("_x.source") == F.col("_source"), "left")
     distance = F.sqrt(_distance("_x."))

@@ -112,6 +112,18 @@ def test_quality_counts_and_outliers(spark):
     assert kept == set(range(300))
 
 
+def test_small_sources_are_judged_by_their_language_or_by_all_texts(spark):
+    draw = random.Random(6)  # made-up sentences, and one text full of symbols in each small source
+    text = lambda: " ".join("".join(draw.choices("aeiounrst", k=draw.randint(2, 8))) for _ in range(40))
+    rows = [(i, text(), "en", "large") for i in range(200)]
+    for number, (lang, source) in enumerate([("en", "small"), ("fi", "small"), (None, None)]):
+        rows += [(1000 + 10 * number, text(), lang, source), (1001 + 10 * number, text().replace(" ", "%% &&"), lang, source)]
+    counted = quality.with_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    judged = quality.judge(counted)
+    assert judged.where("distance is null").isEmpty()
+    assert {x.doc_id for x in judged.where("not kept").collect()} == {1001, 1011, 1021}
+
+
 def test_secrets_by_form_and_by_characters(spark):
     # Made-up credentials in four forms.
     draw = random.Random(2)

@@ -184,14 +184,8 @@ def connected(links: DataFrame) -> DataFrame:
             return names
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles, component_id and kept.
-
-    Documents whose sets of `size`-word shingles have an intersection of `percent` % of their union or more
-    are linked. component_id is the smallest doc_id that links lead to; kept marks the document of that
-    number. Equal sets are linked always; documents without words with nothing. A null doc_id
-    is never smallest unless it stands alone, and then it is kept. Of `docs`, only doc_id and text are read.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """`near_duplicates` with row, the hash of doc_id and text, and first_row, the least one of each group."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     signed = materialize(_signed(docs, size))
     nodes = materialize(signed.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.max("signature").alias("signature")))
@@ -214,17 +208,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     names = connected(first.union(second))
 
     signed = signed.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = signed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = signed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("row").alias("first_row"))
     found = signed.join(least, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "row", "first_row")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of `docs`: doc_id, n_shingles, component_id and kept.
+
+    Documents whose sets of `size`-word shingles have an intersection of `percent` % of their union or more
+    are linked. component_id is the smallest doc_id that links lead to; kept marks the document of that
+    number. Equal sets are linked always; documents without words with nothing. A null doc_id
+    is never smallest unless it stands alone, and then it is kept. Of `docs`, only doc_id and text are read.
+    """
+    return _grouped(docs, size, percent).drop("row", "first_row")
 
 
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps: of each group, those of the smallest doc_id.
 
-    Rows that repeat a kept doc_id and text stay only once.
+    A group without any doc_id keeps one text. Rows that repeat a kept doc_id and text stay only once.
     """
-    groups = near_duplicates(docs, size, percent)
-    gone = groups.where("not kept").select("doc_id").distinct()
+    gone = _grouped(docs, size, percent).where("not kept or component_id is null and row != first_row").select(F.col("row").alias("_row")).distinct()
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    left = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left_anti")
+    return left.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)

@@ -94,6 +94,13 @@ def test_pairs_at_the_least_similarity_are_all_linked(spark):
     assert found.where("kept").count() == 4000
 
 
+def test_near_copies_are_removed_by_row_not_by_number(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")  # made-up texts
+    rows = [(1, one), (2, f"{one} end"), (2, two), (None, f"{one} more"), (None, three), (None, f"{three} end")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id or 0, x.text[0]) for x in kept) == [(0, "c"), (1, "a"), (2, "b")]
+
+
 def test_shards_are_even_and_their_slots_have_no_gaps(docs):
     rows = shards.assign_shards(docs, 3).collect()
     assert len(rows) == len(_rows())

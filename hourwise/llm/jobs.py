@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards
+from hourwise.llm import curve_packing, language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards
 from hourwise.plans.warehouse import materialize
 
 
@@ -48,6 +48,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, data_dir, "doc_id", "text"), tokenizer_file())
 
 
+def sequences_of_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens, in sequences of 2,048 that hold like texts."""
+    return curve_packing.pack_along_curve(_documents(spark, data_dir, "doc_id", "text"), tokenizer_file())
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

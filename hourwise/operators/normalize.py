@@ -20,13 +20,13 @@ def first_landing(docs: DataFrame, path: str = "_source_file", landed: str = "fi
     """Keep, for every path, only the rows of its earliest landing; identical rows once.
 
     A path landed again later (a re-delivery or an overwrite with new content)
-    does not count.  Duplicates are removed first: the distinct aggregate
-    combines copies map-side, so a path copied many times never reaches one
-    task whole.  The per-path window then only sees the distinct variants.
+    does not count.  The earliest landing is found on narrow rows, combined
+    before their shuffle.  Documents then move once, by path, and copies are
+    removed where they arrive.  Rows without a path drop.
     """
-    distinct = docs.dropDuplicates()
-    first = F.min(landed).over(Window.partitionBy(path))
-    return distinct.withColumn("_first_landed", first).where(F.col(landed) == F.col("_first_landed")).drop("_first_landed")
+    earliest = docs.groupBy(path).agg(F.min(landed).alias("_first_landed"))
+    counted = docs.join(earliest, on=path, how="inner").where(F.col(landed) == F.col("_first_landed"))
+    return counted.select(*docs.columns).dropDuplicates()
 
 
 def _zipped(spec: FeedSpec, fields: Sequence[str]) -> Column:

@@ -13,6 +13,7 @@ from hourwise.operators.versions import DAY, VERSION, newest_per_day, resolve_ve
 from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, FeedSpec
 
 KEYS = ("site_id",)
+LANDED = "file_modified_at"
 
 # Facts of equal time are ordered by these, then by pressure.
 TIE_BREAK = [m for m in FACT_MEASURES if m != "surface_pressure"]
@@ -37,32 +38,48 @@ def newest_hours(
     that lacks a measure list keeps its hours, with NULL there.  ``carry``
     names further document columns that its hours keep.
 
-    The rule is that of ``newest_per_day``, decided on one row per (file,
-    day) instead of per hour: a rank over those small rows picks the winning
-    files of every (site, day), each file's won days go back to its documents
-    by path, and only then are the documents exploded and filtered to their
-    won days.  ``first_landing`` leaves the documents partitioned and sorted
-    by path, so neither the per-file days nor the join back by path move a
-    document or an hour: hours are first shuffled by whatever consumes them.
+    The rule is that of ``newest_per_day``, decided on one row per (file, landing,
+    day) instead of per hour: the earliest landing of each path and the winning
+    files of every (site, day) come from those narrow rows.  Only then do
+    documents move, once, to meet their won days by path; copies are removed
+    where they arrive, and hours are first shuffled by whatever consumes them.
     A file's won days are at most the days it covers.
     """
-    # The path filter is implied by the version one; stated, it is the filter
-    # the join below would add, so both uses of ``first`` share one plan.
-    first = with_version(first_landing(docs), spec, prefixes=prefixes).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
+    files = with_version(docs, spec, prefixes=prefixes).where(F.col(VERSION).isNotNull() & F.col("_source_file").isNotNull())
     if partial:
-        first = fill_missing_lists(first, spec)
-    file_days = first.select("_source_file", *keys, F.explode(covered_days(spec)).alias(DAY), VERSION).distinct()
-    by_day = Window.partitionBy(*keys, DAY).orderBy(F.col(VERSION).desc())
-    won = file_days.withColumn("_rank", F.rank().over(by_day)).where(F.col("_rank") == 1)
-    won_days = won.groupBy("_source_file").agg(F.collect_list(_day_tag(keys)).alias("_won"))
+        files = fill_missing_lists(files, spec)
+    won = files_of_newest_days(landed_days(files, spec, keys), keys)
+    won_days = won.groupBy("_source_file", LANDED).agg(F.collect_list(_day_tag(keys)).alias("_won")).withColumnRenamed(LANDED, "_first_landed")
 
-    winners = first.join(won_days, on="_source_file", how="inner")
+    winners = files.join(won_days, on="_source_file", how="inner").where(F.col(LANDED) == F.col("_first_landed")).distinct()
     kept = hourly_rows(winners, spec, keep=["_source_file", *keys, VERSION, *carry, "_won"]).withColumn(DAY, F.to_date("time"))
     kept = kept.where(F.array_contains("_won", _day_tag(keys)))
     out = ["_source_file", *keys, "time", *spec.measure_names, VERSION, *carry]
     return kept.select(*out, DAY) if keep_day else kept.select(*out)
 
 
+def landed_days(files: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One narrow row per file, landing and measurement day that it gives hours for.
+
+    ``files`` are documents with their version.  ``_day`` is NULL for hours without a readable
+    time.  A landing that gives no hours leaves one row with ``_hours`` false, as it may be the earliest of its path.
+    """
+    days = files.select("_source_file", LANDED, *keys, VERSION, covered_days(spec).alias("_days"))
+    has_hours = F.coalesce(F.size("_days") > 0, F.lit(False)).alias("_hours")
+    return days.select("_source_file", LANDED, *keys, VERSION, F.explode_outer("_days").alias(DAY), has_hours).distinct()
+
+
+def files_of_newest_days(days: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Rows of ``landed_days`` whose file has the greatest version of its site and day, ties kept.
+
+    Only the earliest landing of each path counts.
+    """
+    first = F.min(LANDED).over(Window.partitionBy("_source_file"))
+    counted = days.withColumn("_first", first).where("_hours").where(F.col(LANDED) == F.col("_first")).drop("_first")
+    by_day = Window.partitionBy(*keys, DAY).orderBy(F.col(VERSION).desc())
+    return counted.withColumn("_rank", F.rank().over(by_day)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _day_tag(keys: Sequence[str]) -> Column:
     """(keys, day) as one struct; NULL fields of structs compare equal in ``array_contains``."""
     return F.struct(*[F.col(k) for k in keys], F.col(DAY))

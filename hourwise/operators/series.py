@@ -121,27 +121,38 @@ def previous_delta(
     The day summaries grow with the number of days, not with the rows.
     """
     had_day = DAY in df.columns
-    rows = df if had_day else df.withColumn(DAY, F.to_date(time))
+    rows = steps_within_days(df if had_day else df.withColumn(DAY, F.to_date(time)), value, order, keys, time)
+
+    # One summary row per (keys, day), taken from the same window pass, so
+    # the rows are shuffled once and the summary branch reuses that exchange.
+    carry = carried_over(rows.where(F.col("_pos") == 1).select(*keys, DAY, "_day_last"), keys)
+    result = delta_of_steps(rows, carry, value, out, keys)
+    return result if had_day else result.drop(DAY)
+
+
+def steps_within_days(rows: DataFrame, value: str, order: Sequence[str], keys: Sequence[str] = KEYS, time: str = "time") -> DataFrame:
+    """``rows``, which carry their ``_day``, with the value before each one, its place and the last value of its day."""
     tie_break = [*order, *([] if value in order else [value])]
     ordering = [F.col(time).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
     in_day = Window.partitionBy(*keys, DAY).orderBy(*ordering)
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = (
+    return (
         rows.withColumn("_prev", F.lag(value).over(in_day))
         .withColumn("_pos", F.row_number().over(in_day))
         .withColumn("_day_last", F.last(value).over(whole_day))
     )
 
-    # One summary row per (keys, day), taken from the same window pass, so
-    # the rows are shuffled once and the summary branch reuses that exchange.
-    by_day = Window.partitionBy(*keys).orderBy(DAY)
-    firsts = rows.where(F.col("_pos") == 1)
-    carry = firsts.select(*keys, DAY, F.lag("_day_last").over(by_day).alias("_carry"))
 
+def carried_over(day_ends: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """(keys, day, carry): the last value of the previous day with rows, from one row per (keys, day)."""
+    return day_ends.select(*keys, DAY, F.lag("_day_last").over(Window.partitionBy(*keys).orderBy(DAY)).alias("_carry"))
+
+
+def delta_of_steps(rows: DataFrame, carry: DataFrame, value: str, out: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    """``value`` minus the one before it, which for the first row of a day is what the day before carries over."""
     joined = rows.join(carry, on=[*keys, DAY], how="left")
     prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    result = joined.withColumn(out, F.col(value) - prev).drop("_prev", "_pos", "_day_last", "_carry")
-    return result if had_day else result.drop(DAY)
+    return joined.withColumn(out, F.col(value) - prev).drop("_prev", "_pos", "_day_last", "_carry")
 
 
 def change_over(

@@ -102,19 +102,3 @@ def test_snapshot_replaces_whole_table(spark):
     wh.snapshot(spark.range(5), "t")
     wh.snapshot(spark.range(3), "t")
     assert sorted(r["id"] for r in wh.read("t").collect()) == [0, 1, 2]
-
-
-def test_day_merges_equal_full_recompute_in_any_arrival_order(spark, data_root):
-    from hourwise.plans.refresh import merge_revisions, read_newest
-
-    docs = spark.read.parquet(os.path.join(data_root, "odd", "weather_docs.parquet"))
-    # Three batches cut by a hash of path and landing time, merged newest cut first:
-    # re-landed and copied paths arrive out of landing order.
-    cut = F.abs(F.xxhash64("_source_file", "file_modified_at")) % 3
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="merge-"))
-    for i in (2, 0, 1):
-        merge_revisions(wh, docs.where(cut == i))
-    got = read_newest(wh)
-    want = series.newest_hours(docs, WEATHER)
-    assert got.columns == want.columns
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.jobs.tables import load
-from hourwise.operators import audits, normalize
+from hourwise.operators import accounting, audits, forecasts, normalize, series
+from hourwise.plans import revisions
+from hourwise.plans.folders import FolderRun
+from hourwise.plans.warehouse import Warehouse, shared_root
 from hourwise.specs import AIR_QUALITY, WEATHER
 
 ANY_FEED = ("weather_", "aq_")
@@ -44,8 +47,40 @@ def unit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather documents whose hourly lists would lose or misalign rows."""
-    return audits.document_shape(load(spark, data_dir, "weather_docs"), WEATHER)
+    """Weather documents whose hourly lists are incomplete; those that lose hours are also stored in a side table."""
+    docs = load(spark, data_dir, "weather_docs")
+    run = FolderRun(Warehouse(spark, shared_root(spark, "shapes")))
+    run.append("quarantined_weather_documents", audits.losing_documents(docs, WEATHER), "file_modified_at")
+    run.publish()
+    return audits.document_shape(docs, WEATHER)
+
+
+def archive_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents, then move those that newer ones have replaced on all their days to an archive."""
+    run = FolderRun(Warehouse(spark, shared_root(spark, "archive")))
+    found = []
+    for name, spec in (("weather_docs", WEATHER), ("aq_docs", AIR_QUALITY)):
+        revisions.store_documents(run, load(spark, data_dir, name), spec)
+        found.append(revisions.archive_superseded(run, spec))
+    run.publish()
+    return found[0].unionByName(found[1])
+
+
+def hour_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered hour, per feed and site: it is in the facts, or was lost for one reason."""
+    return accounting.hour_fates(load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far weather forecasts were off, per site and hours of lead."""
+    return forecasts.forecast_accuracy(load(spark, data_dir, "weather_docs"))
+
+
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges with incomplete facts, with what a manual backfill asks for."""
+    feeds = ((load(spark, data_dir, "weather_docs"), WEATHER), (load(spark, data_dir, "aq_docs"), AIR_QUALITY))
+    weather, aq = (series.newest_hours(docs, spec).select("site_id", "time") for docs, spec in feeds)
+    return accounting.backfill_requests(weather.join(aq, ["site_id", "time"], "left_semi"), load(spark, data_dir, "locations"))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ s AS (
     CAST(coalesce(len(list_filter(lens, lambda x: x IS NOT NULL AND x < list_max(lens))), 0) AS INTEGER) AS short_lists,
     CAST(coalesce(len(list_filter(hourly.time, lambda t: t IS NULL OR NOT regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
         OR try_strptime(t, '%Y-%m-%dT%H:%M') IS NULL)), 0) AS INTEGER) AS null_times,
-    CAST(coalesce(len(hourly.time) - len(list_distinct(list_filter(hourly.time, lambda t: t IS NOT NULL))), 0) AS INTEGER) AS repeated_times
+    CAST(coalesce(len(list_filter(hourly.time, lambda t: t IS NOT NULL)) - len(list_distinct(list_filter(hourly.time, lambda t: t IS NOT NULL))), 0) AS INTEGER) AS repeated_times
   FROM l
 )
 SELECT * FROM s WHERE null_lists > 0 OR short_lists > 0 OR null_times > 0 OR repeated_times > 0

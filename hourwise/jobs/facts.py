@@ -14,7 +14,7 @@ from hourwise.functions.trapezoid import trapezoid
 from hourwise.jobs.tables import load
 from hourwise.operators import dimensions, scoring, series
 from hourwise.operators.versions import DAY
-from hourwise.plans.warehouse import materialize
+from hourwise.plans.warehouse import Warehouse, materialize, shared_root
 from hourwise.specs import AIR_QUALITY, KPI_BY_METRIC, WEATHER
 
 
@@ -27,8 +27,10 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly fact table (computed, not stored; ``gold_refresh`` stores it)."""
-    return _facts(spark, data_dir)
+    """The hourly fact table, stored whole in place of the one before."""
+    wh = Warehouse(spark, shared_root(spark, "facts"))
+    wh.snapshot(_facts(spark, data_dir), "gold_hourly_facts")
+    return wh.read("gold_hourly_facts")
 
 
 def facts_in_celsius(spark: SparkSession, data_dir: str) -> DataFrame:

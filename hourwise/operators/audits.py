@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from hourwise.functions.paths import file_version
 from hourwise.functions.time import parse_hour
+from hourwise.operators.normalize import first_landing, versioned_hours
 from hourwise.operators.versions import DAY, VERSION, newest_per_day
 from hourwise.specs import FeedSpec
 
@@ -116,8 +117,11 @@ def unit_disagreements(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KE
     return files.select(*keys, F.lit(spec.name).alias("feed"), "field", "units", "files", (F.col("files") - F.col("_major_files")).alias("minority_files"))
 
 
-def document_shape(docs: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per distinct document with a problem: list count, NULL lists, short lists, bad and repeated times."""
+def with_shape(docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Distinct documents with list count, NULL lists, short lists, bad and repeated times.
+
+    NULL times are bad, and never count as repeats of each other.
+    """
     names = ["time", *spec.measure_names]
     lists = [F.col("hourly")[n] for n in names]
     sizes = [F.size(c) for c in lists]
@@ -126,18 +130,40 @@ def document_shape(docs: DataFrame, spec: FeedSpec) -> DataFrame:
     short_lists = sum(F.when(c.isNotNull() & (F.size(c) < longest), 1).otherwise(0) for c in lists)
     times = F.col("hourly")["time"]
     bad_times = F.size(F.filter(times, lambda t: parse_hour(t).isNull()))
-    repeated = F.size(times) - F.size(F.array_distinct(F.filter(times, lambda t: t.isNotNull())))
-    shaped = docs.dropDuplicates().select(
-        "_source_file",
-        "site_id",
-        F.when(times.isNotNull(), F.size(times)).cast("int").alias("time_count"),
-        null_lists.cast("int").alias("null_lists"),
-        short_lists.cast("int").alias("short_lists"),
-        F.coalesce(F.when(times.isNotNull(), bad_times), F.lit(0)).cast("int").alias("null_times"),
-        F.coalesce(F.when(times.isNotNull(), repeated), F.lit(0)).cast("int").alias("repeated_times"),
-    )
-    problem = (F.col("null_lists") > 0) | (F.col("short_lists") > 0) | (F.col("null_times") > 0) | (F.col("repeated_times") > 0)
-    return shaped.where(problem)
+    stated = F.filter(times, lambda t: t.isNotNull())
+    counts = {
+        "time_count": F.when(times.isNotNull(), F.size(times)),
+        "null_lists": null_lists,
+        "short_lists": short_lists,
+        "null_times": F.coalesce(F.when(times.isNotNull(), bad_times), F.lit(0)),
+        "repeated_times": F.coalesce(F.when(times.isNotNull(), F.size(stated) - F.size(F.array_distinct(stated))), F.lit(0)),
+    }
+    return docs.dropDuplicates().withColumns({name: count.cast("int") for name, count in counts.items()})
+
+
+def document_shape(docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The counts of ``with_shape`` for each distinct document that has a problem."""
+    problems = ("null_lists", "short_lists", "null_times", "repeated_times")
+    return with_shape(docs, spec).select("_source_file", "site_id", "time_count", *problems).where(" OR ".join(f"{x} > 0" for x in problems))
+
+
+def losing_documents(docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Distinct documents of which hours get lost: a list is missing, or times can't be read."""
+    return with_shape(docs, spec).where("null_lists > 0 OR null_times > 0").select(*docs.columns)
+
+
+def superseded_files(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Files that a newer file has replaced on every day they cover, with their version, days and hours.
+
+    Hours without a readable time are left out.  Files without a version or without hours are never listed, as
+    they may yet be repaired.
+    """
+    hours = versioned_hours(first_landing(docs), spec).where(F.col(VERSION).isNotNull() & F.col("time").isNotNull())
+    days = hours.groupBy("_source_file", *keys, F.to_date("time").alias(DAY), VERSION).agg(F.count("*").alias("n"))
+    newest = F.max(VERSION).over(Window.partitionBy(*keys, DAY))
+    files = days.withColumn("_beaten", F.col(VERSION) < newest).groupBy("_source_file", VERSION)
+    found = files.agg(F.bool_and("_beaten").alias("_beaten"), F.countDistinct(DAY).alias("days"), F.sum("n").alias("hours"))
+    return found.where("_beaten").select(F.lit(spec.name).alias("feed"), "_source_file", VERSION, "days", "hours")
 
 
 def duplicate_deliveries(docs: DataFrame, feed: str, path: str = "_source_file", landed: str = "file_modified_at") -> DataFrame:

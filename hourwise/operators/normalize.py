@@ -68,6 +68,12 @@ def _zippable(spec: FeedSpec) -> Column:
     return ok
 
 
+def hours_delivered(spec: FeedSpec) -> Column:
+    """How many hours ``hourly_rows`` gives for a document: the length of its longest list, 0 if one is missing."""
+    longest = F.greatest(*[F.size(F.col("hourly")[f]) for f in ["time", *spec.measure_names]])
+    return F.when(_zippable(spec), longest).otherwise(0)
+
+
 def dated_days(spec: FeedSpec) -> Column:
     """Distinct non-NULL measurement days of the hours a document yields, as an array.
 

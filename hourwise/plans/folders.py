@@ -73,6 +73,14 @@ class FolderRun:
             self._live = before
             raise
 
+    def did(self, step: str) -> bool:
+        """Whether a published run was marked with this step."""
+        return any(name == step for name, *_ in self._live)
+
+    def mark(self, step: str) -> None:
+        """Keep with this run's changes that they belong to a step, so that repeating it can be left out."""
+        self._live.append((step, None, None, "{}"))
+
     def publish(self) -> None:
         """Let others see the changes of this run, all at once."""
         self.warehouse.snapshot(self.spark.createDataFrame(self._live, _LIVE_SCHEMA), LIVE)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.operators import normalize, series
+from hourwise.operators import audits, normalize, series
 from hourwise.operators.versions import DAY, VERSION
 from hourwise.plans.folders import FolderRun
 from hourwise.plans.warehouse import Warehouse, materialize
@@ -25,10 +25,15 @@ _DELTA = "surface_pressure_delta"
 
 
 def documents_table(spec: FeedSpec) -> str:
-    """Every landed document, by landing day."""
+    """Every landed document, by landing month."""
     return f"silver_{spec.name}_documents"
 
 
+def archive_table(spec: FeedSpec) -> str:
+    """Documents that newer ones have replaced on all their days, by landing month."""
+    return f"archive_{spec.name}_documents"
+
+
 def newest_table(spec: FeedSpec) -> str:
     """The newest hours of a feed, by measurement day."""
     return f"gold_newest_{spec.name}"
@@ -43,36 +48,43 @@ def _days(site_days: DataFrame, column: str = DAY) -> list:
     return [r[0] for r in site_days.select(column).distinct().collect()]
 
 
+def _month(time: str) -> Column:
+    return F.trunc(F.to_date(time), "month")
+
+
 def merge_documents(run: FolderRun, batch_docs: DataFrame, spec: FeedSpec, prefixes: Sequence[str] | None = None) -> DataFrame:
     """Merge landed documents into a feed's newest hours; returns the (site, day) pairs that may have changed.
 
     Every document stays stored.  What a document covers is also kept in narrow rows, once by the
-    day of its version, to find all landings of a path, and once by measurement day, to find its rivals.  Each lookup
-    opens only the days it needs.  Files without a version never win a day, so they have no narrow rows.
+    month of its version, to find all landings of a path, and once by measured month, to find its rivals.  Each lookup
+    opens only the months it needs.  Files without a version never win a day, so they have no narrow rows.
 
     A path that lands again earlier than its known landing is decided anew on all days that either landing covers.
     Merging the same documents twice changes nothing.
     """
     issued, covered, newest = f"silver_{spec.name}_issues", f"silver_{spec.name}_rivals", newest_table(spec)
-    documents = documents_table(spec)
-    landed = run.append(documents, batch_docs.withColumn("_landed", F.to_date(series.LANDED)), "_landed")
+    documents, landed = documents_table(spec), store_documents(run, batch_docs, spec)
     versioned = normalize.with_version(landed, spec, prefixes=prefixes).where(F.col(VERSION).isNotNull())
-    rows = materialize(series.landed_days(versioned, spec).withColumn("_issued", F.to_date(VERSION)))
+    rows = materialize(series.landed_days(versioned, spec).withColumns({"_issued": _month(VERSION), "_covered": _month(DAY)}))
     run.append(issued, rows, "_issued")
-    run.append(covered, rows.where("_hours"), DAY)
+    run.append(covered, rows.where("_hours"), "_covered")
 
     same_paths = run.read(issued, _days(rows, "_issued")).join(rows.select("_source_file").distinct(), "_source_file", "left_semi")
     touched = materialize(same_paths.where("_hours").select(*SITE_DAY).distinct())
     touched_days = _days(touched)
 
-    on_touched = run.read(covered, touched_days)
+    on_touched = run.read(covered, {x and x.replace(day=1) for x in touched_days})
     rivals = materialize(on_touched.join(touched, _same_day(on_touched, touched), "left_semi"))
     landings = run.read(issued, _days(rivals, "_issued")).groupBy("_source_file").agg(F.min(series.LANDED).alias("_first"))
     counted = rivals.join(landings, "_source_file").where(F.col(series.LANDED) == F.col("_first")).drop("_first")
     won = series.files_of_newest_days(counted)
     won_days = materialize(won.groupBy("_source_file", series.LANDED).agg(F.collect_set(F.struct(*SITE_DAY)).alias("_won")))
 
-    stored = run.read(documents, _days(won_days.select(F.to_date(series.LANDED).alias("_landed")), "_landed")).drop("_landed")
+    months = _days(won_days.select(_month(series.LANDED).alias("_landed")), "_landed")
+    stored = run.read(documents, months)
+    if run.exists(archive_table(spec)):  # a day can fall back to an archived file
+        stored = stored.unionByName(run.read(archive_table(spec), months))
+    stored = stored.drop("_landed")
     winners = stored.join(won_days, ["_source_file", series.LANDED]).distinct()
     hours = normalize.hourly_rows(normalize.with_version(winners, spec, prefixes=prefixes), spec, keep=["_source_file", "site_id", VERSION, "_won"])
     out = ["_source_file", "site_id", "time", *spec.measure_names, VERSION, DAY]
@@ -124,6 +136,28 @@ def merge_facts(run: FolderRun, touched: DataFrame) -> DataFrame:
     return changed
 
 
+def store_documents(run: FolderRun, docs: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Add landed documents to the live table of their feed."""
+    return run.append(documents_table(spec), docs.withColumn("_landed", _month(series.LANDED)), "_landed")
+
+
+def archive_superseded(run: FolderRun, spec: FeedSpec) -> DataFrame:
+    """Move documents that newer ones have replaced on all their days to the archive; returns a row for each file.
+
+    All landings of a file move, so that no later one can take the place of the first.  Facts stay as they are.  Only
+    landing months with such documents are written anew, and readers see the live table and the archive change together.
+    """
+    documents = documents_table(spec)
+    files = materialize(audits.superseded_files(run.read(documents).drop("_landed"), spec))
+    paths = files.select("_source_file")
+    gone = materialize(run.read(documents).join(paths, "_source_file", "left_semi"))
+    months = _days(gone, "_landed")
+    kept = run.read(documents, months).join(paths, "_source_file", "left_anti")
+    run.append(archive_table(spec), gone, "_landed")
+    run.replace(documents, kept, "_landed", months)
+    return files
+
+
 def merge_revisions(warehouse: Warehouse, batch_docs: DataFrame, spec: FeedSpec = WEATHER, prefixes: Sequence[str] | None = None) -> None:
     """Merge one arrival batch into the stored newest hours of a feed."""
     run = FolderRun(warehouse)

@@ -1,85 +1,42 @@
 """Stateful streaming: a running newest version per site and measurement day.
 
-Files stream in; for every (site, day) the state keeps the greatest version
-seen so far, the paths carrying it and their latest landing time.  The state
-per group is one version and its tied paths, so it stays small however many
-versions arrive.  Updates are written per micro-batch, keyed by batch id, so
-a re-executed batch overwrites its own output instead of adding to it.
+A built-in streaming aggregate keeps, for every file and day that it covers, the latest landing.  Each micro-batch adds the
+groups it changed to a table.  Landing times of a group only rise, so a batch that is written twice changes nothing,
+and the greatest version is picked when the table is read.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.window import Window
+from pyspark.sql.streaming import StreamingQuery
 
 from hourwise.operators import normalize
+from hourwise.operators.versions import VERSION
 from hourwise.specs import FeedSpec
 
-OUTPUT = "site_id bigint, day date, latest_version string, files array<string>, updated_at string"
-STATE = "latest_version string, files array<string>, updated_at string"
-_TS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_GROUP = ("site_id", "day", VERSION, "_source_file")
 
 
 def newest_version_stream(docs: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Streaming updates of the newest version per site and measurement day.
+    """Streaming updates: the latest landing of each versioned file, per site and day that it covers.
 
-    Versions and landing times travel as fixed-width text, which sorts like
-    the timestamps, so no time zone touches them on the way through pandas.
+    Documents are reduced to their days before the aggregate, so hours are never exploded or shuffled.
     """
-    def newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, files, updated = state.get if state.exists else (None, [], None)
-        files = set(files or [])
-        for pdf in batches:
-            top = pdf["version"].max()
-            if best is None or top > best:
-                best, files, updated = top, set(), None
-            if top == best:
-                rows = pdf[pdf["version"] == best]
-                files |= set(rows["_source_file"])
-                landed = rows["landed"].max()
-                updated = landed if updated is None or landed > updated else updated
-        state.update((best, sorted(files), updated))
-        yield pd.DataFrame({"site_id": [key[0]], "day": [key[1]], "latest_version": [best], "files": [sorted(files)], "updated_at": [updated]})
-
-    # One row per (document, day it covers): the state only needs which files
-    # carry which version for a day, so hours are never exploded or shipped.
-    versioned = normalize.with_version(docs, spec).where(F.col("source_file_timestamp").isNotNull())
-    rows = versioned.select(
-        "site_id",
-        F.explode(normalize.dated_days(spec)).alias("day"),
-        F.date_format("source_file_timestamp", _TS).alias("version"),
-        "_source_file",
-        F.date_format("file_modified_at", _TS).alias("landed"),
-    )
-    return rows.groupBy("site_id", "day").applyInPandasWithState(
-        newest, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def write_updates(updates: DataFrame, path: str, checkpoint: str):
-    """Start the stream, writing each micro-batch's updates under ``path/batch=<id>``."""
+    versioned = normalize.with_version(docs, spec).where(F.col(VERSION).isNotNull())
+    days = versioned.select("site_id", F.explode(normalize.dated_days(spec)).alias("day"), VERSION, "_source_file", "file_modified_at")
+    return days.groupBy(*_GROUP).agg(F.max("file_modified_at").alias("landed"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:09d}"))
 
-    return updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start()
+def write_updates(updates: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start the stream, adding each micro-batch's changed groups to the table at ``path``."""
+    add = lambda batch, _: batch.write.mode("append").parquet(path)
+    return updates.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start()
 
 
-def current_newest(spark, path: str) -> DataFrame:
-    """The latest update per site and day: the running state as of the last batch."""
-    updates = spark.read.parquet(path)
-    latest = Window.partitionBy("site_id", "day").orderBy(F.col("batch").desc())
-    last = updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-    return last.select(
-        "site_id",
-        "day",
-        F.col("latest_version").try_cast("timestamp_ntz").alias("latest_version"),
-        F.size("files").cast("bigint").alias("files"),
-        F.col("updated_at").try_cast("timestamp_ntz").alias("updated_at"),
-    )
+def current_newest(spark: SparkSession, path: str) -> DataFrame:
+    """Per site and day: the greatest version so far, the files that carry it and their latest landing."""
+    files = spark.read.parquet(path).groupBy(*_GROUP).agg(F.max("landed").alias("landed"))
+    versions = files.groupBy("site_id", "day", VERSION).agg(F.count("*").alias("files"), F.max("landed").alias("updated_at"))
+    best = versions.groupBy("site_id", "day").agg(F.max_by(F.struct(VERSION, "files", "updated_at"), VERSION).alias("best"))
+    return best.select("site_id", "day", F.col(f"best.{VERSION}").alias("latest_version"), "best.files", "best.updated_at")

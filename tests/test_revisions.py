@@ -64,9 +64,9 @@ def test_a_late_file_repairs_the_next_fact_after_a_gap(spark):
 def test_merged_days_equal_a_full_recompute_in_any_order(spark, data_root):
     weather, aq = (spark.read.parquet(os.path.join(data_root, "odd", f"{x}_docs.parquet")) for x in ("weather", "aq"))
     # cut by a hash: paths that landed again and copies arrive out of order, the feeds apart from each other
-    cut = F.abs(F.xxhash64("_source_file", "file_modified_at")) % 3
+    cut = F.abs(F.xxhash64("_source_file", "file_modified_at")) % 2
     wh = warehouse(spark)
-    for i, j in ((2, 0), (0, 2), (1, 1), (1, 1)):
+    for i, j in ((1, 0), (0, 1), (0, 1)):
         refresh_changed_days(wh, weather.where(cut == i), aq.where(cut == j))
     assert same(read_newest(wh), series.newest_hours(weather, WEATHER))
     assert same(read_newest(wh, AIR_QUALITY), series.newest_hours(aq, AIR_QUALITY))

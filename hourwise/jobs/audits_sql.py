@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the audit reports."""
 
-from hourwise.jobs.facts_sql import NEWEST_WEATHER_CTE
+from hourwise.jobs.facts_sql import NEWEST_AIR_QUALITY_CTE, NEWEST_WEATHER_CTE
 
 # Hours of first-landed weather documents; version after either feed prefix.
 AUDIT_HOURS_CTE = NEWEST_WEATHER_CTE.replace(
@@ -167,3 +167,63 @@ GROUP BY site_id
 
 
 LANDING_DELAYS_SQL = _landing_delays("weather_docs", "weather_", "weather") + " UNION ALL " + _landing_delays("aq_docs", "aq_", "aq")
+
+# Each hour's fate by plain lookups: is there a newer file that day, is there a partner left.
+HOUR_ACCOUNTING_SQL = "WITH " + NEWEST_WEATHER_CTE + "," + NEWEST_AIR_QUALITY_CTE + r""",
+h AS (SELECT 'weather' AS feed, _source_file, site_id, time, source_file_timestamp AS v FROM w_hours
+      UNION ALL SELECT 'aq', _source_file, site_id, time, source_file_timestamp FROM a_hours),
+n AS (SELECT 'weather' AS feed, site_id, time FROM w_new UNION SELECT 'aq', site_id, time FROM a_new),
+best AS (SELECT feed, site_id, CAST(time AS DATE) AS day, max(v) AS best FROM h WHERE time IS NOT NULL GROUP BY ALL),
+f AS (
+  SELECT h.*, CASE WHEN v IS NULL THEN 'unversioned' WHEN h.time IS NULL THEN 'untimed' WHEN v < best THEN 'superseded'
+                   WHEN n.time IS NULL THEN 'unmatched' ELSE 'in_facts' END AS fate
+  FROM h LEFT JOIN best ON best.feed = h.feed AND best.site_id = h.site_id AND best.day = CAST(h.time AS DATE)
+  LEFT JOIN n ON n.feed != h.feed AND n.site_id = h.site_id AND n.time = h.time),
+d AS (SELECT 'weather' AS feed, site_id, _source_file FROM w_docs UNION SELECT 'aq', site_id, _source_file FROM a_docs),
+c AS (SELECT feed, site_id, count(*) AS files,
+        count(*) FILTER (WHERE (feed, _source_file) NOT IN (SELECT (feed, _source_file) FROM h)) AS files_without_hours FROM d GROUP BY ALL)
+SELECT c.feed, c.site_id, any_value(files) AS files, any_value(files_without_hours) AS files_without_hours, count(f.feed) AS hours,
+  count(*) FILTER (WHERE fate = 'unversioned') AS unversioned, count(*) FILTER (WHERE fate = 'untimed') AS untimed,
+  count(*) FILTER (WHERE fate = 'superseded') AS superseded, count(*) FILTER (WHERE fate = 'unmatched') AS unmatched,
+  count(*) FILTER (WHERE fate = 'in_facts') AS in_facts
+FROM c LEFT JOIN f ON c.feed = f.feed AND c.site_id = f.site_id GROUP BY c.feed, c.site_id
+"""
+
+ARCHIVE_SUPERSEDED_FILES_SQL = "WITH " + NEWEST_WEATHER_CTE + "," + NEWEST_AIR_QUALITY_CTE + r""",
+h AS (SELECT 'weather' AS feed, _source_file, site_id, time, source_file_timestamp FROM w_hours
+      UNION ALL SELECT 'aq', _source_file, site_id, time, source_file_timestamp FROM a_hours),
+t AS (SELECT *, CAST(time AS DATE) AS day FROM h WHERE time IS NOT NULL AND source_file_timestamp IS NOT NULL)
+SELECT feed, _source_file, source_file_timestamp, count(DISTINCT day) AS days, count(*) AS hours
+FROM t WHERE (feed, _source_file) NOT IN (
+  SELECT (a.feed, a._source_file) FROM t a
+  WHERE a.source_file_timestamp = (SELECT max(b.source_file_timestamp) FROM t b WHERE b.feed = a.feed AND b.site_id = a.site_id AND b.day = a.day))
+GROUP BY ALL
+"""
+
+FORECAST_ACCURACY_SQL = "WITH " + NEWEST_WEATHER_CTE + r""",
+o AS (SELECT DISTINCT _source_file, utc_offset_seconds FROM w_docs),
+h AS (SELECT w.site_id, source_file_timestamp AS v, time - to_seconds(utc_offset_seconds) AS instant, temperature_2m AS t, wind_speed_10m AS w, surface_pressure AS p
+      FROM w_hours w JOIN o USING (_source_file) WHERE source_file_timestamp IS NOT NULL AND time IS NOT NULL AND utc_offset_seconds IS NOT NULL),
+r AS (SELECT site_id, instant, v, avg(t) AS t, avg(w) AS w, avg(p) AS p FROM h WHERE v > instant GROUP BY site_id, instant, v
+      QUALIFY v = max(v) OVER (PARTITION BY site_id, instant)),
+e AS (SELECT h.site_id, CAST(floor(epoch(h.instant - h.v) / 3600) AS BIGINT) AS lead_hours, h.t - r.t AS t, h.w - r.w AS w, h.p - r.p AS p
+      FROM h JOIN r ON h.site_id = r.site_id AND h.instant = r.instant WHERE h.v <= h.instant)
+SELECT site_id, lead_hours, count(*) AS forecasts, avg(t) AS temperature_2m_bias, avg(abs(t)) AS temperature_2m_mae,
+  avg(w) AS wind_speed_10m_bias, avg(abs(w)) AS wind_speed_10m_mae, avg(p) AS surface_pressure_bias, avg(abs(p)) AS surface_pressure_mae
+FROM e GROUP BY ALL
+"""
+
+# A local hour is skipped if taking it to UTC and back gives another one.
+BACKFILL_REQUESTS_SQL = "WITH " + NEWEST_WEATHER_CTE + "," + NEWEST_AIR_QUALITY_CTE + r""",
+f AS (SELECT DISTINCT w.site_id, w.time FROM w_new w JOIN a_new a ON w.site_id = a.site_id AND w.time = a.time),
+s AS (SELECT site_id, min(CAST(time AS DATE)) AS d0, max(CAST(time AS DATE)) AS d1 FROM f GROUP BY 1),
+g AS (SELECT site_id, timezone, unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP) + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS time
+      FROM s JOIN locations USING (site_id)),
+known AS (SELECT name FROM pg_timezone_names()),
+m AS (SELECT g.site_id, CAST(g.time AS DATE) AS day, count(*) AS n FROM g LEFT JOIN f ON g.site_id = f.site_id AND g.time = f.time
+      WHERE f.time IS NULL AND (g.timezone NOT IN (SELECT name FROM known) OR timezone(g.timezone, timezone(g.timezone, g.time)) = g.time)
+      GROUP BY ALL),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY site_id ORDER BY day) AS INTEGER) AS island FROM m)
+SELECT l.site_id, l.latitude, l.longitude, l.timezone, min(day) AS start_date, max(day) AS end_date, count(*) AS days, CAST(sum(n) AS BIGINT) AS missing_hours
+FROM r JOIN locations l ON l.site_id = r.site_id GROUP BY l.site_id, l.latitude, l.longitude, l.timezone, island
+"""

@@ -56,6 +56,10 @@ PAIRS = [
     (audits.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
     (audits.stale_sites, audits_sql.STALE_SITES_SQL),
     (audits.landing_delays, audits_sql.LANDING_DELAYS_SQL),
+    (audits.hour_accounting, audits_sql.HOUR_ACCOUNTING_SQL),
+    (audits.archive_superseded_files, audits_sql.ARCHIVE_SUPERSEDED_FILES_SQL),
+    (audits.forecast_accuracy, audits_sql.FORECAST_ACCURACY_SQL),
+    (audits.backfill_requests, audits_sql.BACKFILL_REQUESTS_SQL),
     (facts.thresholds_dim, facts_sql.THRESHOLDS_DIM_SQL),
     (facts.attach_thresholds, facts_sql.ATTACH_THRESHOLDS_SQL),
     (gold.table_stream_scan, gold_sql.FLAT_WEATHER_DOCS_SQL),

@@ -7,8 +7,9 @@ at most. Each chunk is therefore indexed WIDTH times, with one value left out ea
 distance meets under some key. What meets is only a candidate: links are confirmed on the full sets.
 
 Thousands of near copies may share all their keys, so pairs are never listed. The document that shares most
-keys becomes the centre of its surroundings. It is compared with the whole surroundings first; only documents that it
-isn't linked with are then compared with all others there, block by block.
+keys becomes the centre of its surroundings. It is compared with the whole surroundings first. Documents that it isn't
+linked with may still be linked with others there. Such pairs must share some of their rarest shingles, and those that the centre
+lacks count as rarest. So pages that have only a template in common, which the centre has, too, are never compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _HASH_BITS = 52
 #: Signatures of linked documents differ in fewer values than this: at a similarity of 0.8, all but 4 in 10**8 pairs do.
 UNLIKE = 3 * CHUNKS
 
+#: Rows of one or two numbers that are sent to all tasks at most (32 MB).
+SENT = 2_000_000
+
 #: Documents that one block of a centre's surroundings holds on average.
 BLOCK = 500
 
@@ -97,6 +101,7 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keys = _keys(nodes)
     shared = materialize(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    nodes = materialize(nodes.join(_small(shared.select("node").distinct()), "node", "left_semi"))
     weight = shared.groupBy("node").agg(F.struct(F.sum("n").alias("n"), "node").alias("weight"))
     best = shared.join(weight, "node").groupBy("key").agg(F.max("weight").alias("best"))
     met = shared.select("key", "node").join(best, "key").select("node", F.col("best.n").alias("n"), F.col("best.node").alias("centre")).distinct()
@@ -120,6 +125,12 @@ def _surroundings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return centres, met.select("node", F.col("other").alias("centre")).distinct()
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """`rows` of one or two numbers, marked to be sent to all tasks if there are few, so that what they meet stays where it is."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= SENT else rows
+
+
 def _apart(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """`pairs` (node, centre, ...) with apart: in how many values the two signatures differ."""
     theirs = nodes.select(F.col("node").alias("centre"), F.col("signature").alias("theirs"))
@@ -134,9 +145,9 @@ def _distance(a: str, b: str) -> F.Column:
 
 
 def _links(members: DataFrame, asked: DataFrame, size: int, percent: int) -> DataFrame:
-    """(node, other): links between the nodes asked for and the members of the surroundings they ask about.
+    """(node, other): links between the nodes asked for and the members of the blocks they ask about.
 
-    members has (centre, block, node, linked, text), asked has (centre, node, text). Of the members that
+    members has (centre, block, node, linked, text), asked has (centre, block, node, text). Of the members that
     are linked with their centre already, one link in a block is enough.
     """
 
@@ -161,11 +172,37 @@ def _links(members: DataFrame, asked: DataFrame, size: int, percent: int) -> Dat
         found = np.concatenate(found)
         return pa.table({"node": found[:, 0], "other": found[:, 1]})
 
-    blocks = members.select("centre", "block").distinct()
-    asked = asked.join(blocks, "centre").select(*(F.col(x).alias(f"asked_{x}") for x in ("centre", "block", "node", "text")))
+    asked = asked.select(*(F.col(x).alias(f"asked_{x}") for x in ("centre", "block", "node", "text")))
     return members.groupBy("centre", "block").cogroup(asked.groupBy("asked_centre", "asked_block")).applyInArrow(compare, "node long, other long")
 
 
+def _worth_asking(rows: DataFrame, centres: DataFrame, size: int, percent: int) -> DataFrame:
+    """(centre, block, node): the blocks in which a node that asks may have links.
+
+    rows has (centre, block, node, member, asks, text), centres has (centre, block, text). Linked sets share `percent` % of
+    each at least. So if both are put in one order and that share is cut off their ends, what is left of them has
+    a shingle in common. The order starts with shingles that the centre lacks.
+    """
+
+    def rarest(left: pa.Table, right: pa.Table) -> pa.Table:
+        shingles, first = shingle_sets(left.column("text"), size)
+        common, _ = shingle_sets(right.column("centre_text").slice(0, 1), size)
+        owner = np.repeat(np.arange(len(left)), np.diff(first))
+        known = np.isin(shingles, common)
+        order = np.lexsort((shingles, known, owner))
+        count = np.diff(first)
+        kept = order[np.arange(len(order)) - first[owner] < (count + (-percent * count) // 100 + 1)[owner]]
+        taken = left.select(["centre", "block", "node", "member", "asks"]).take(pa.array(owner[kept]))
+        return taken.append_column("shingle", pa.array(shingles[kept].astype(np.int64)))
+
+    centres = centres.select(*(F.col(x).alias(f"centre_{x}") for x in ("centre", "block", "text")))
+    schema = "centre long, block long, node long, member boolean, asks boolean, shingle long"
+    rare = materialize(rows.groupBy("centre", "block").cogroup(centres.groupBy("centre_centre", "centre_block")).applyInArrow(rarest, schema))
+    theirs = rare.where("member").groupBy("centre", "shingle", "block").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    own = rare.where("asks").select("centre", "shingle", "node")
+    return own.join(theirs, ["centre", "shingle"]).where("least != node OR most != node").select("centre", "block", "node").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for all nodes of links (node, other); a component is named by its least node.
 
@@ -192,19 +229,28 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     centres, met = _surroundings(nodes.select("node", "signature"))
     met = materialize(met)
     joined = centres.where("node != centre")
-    active = joined.select("centre").union(met.select("centre")).distinct()
+    active = materialize(joined.select("centre").union(met.select("centre")).distinct())
     wanted = centres.join(active, "centre", "left_semi").select("node").union(met.select("node")).union(active).distinct()
-    texts = materialize(docs.join(nodes.join(wanted, "node", "left_semi").select("node", "row"), "row").select("node", "text"))
+    chosen = nodes.join(wanted, "node", "left_semi").select("node", "row")
+    texts = materialize(docs.join(_small(chosen), "row").select("node", "text"))
 
-    blocks = centres.join(active, "centre", "left_semi").groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = centres.join(blocks, "centre").select("centre", "node", F.expr("pmod(hash(node), blocks)").alias("block"))
+    blocks = materialize(centres.join(active, "centre", "left_semi").groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    dealt = lambda rows: rows.join(blocks, "centre").select("centre", "node", F.expr("pmod(hash(node), blocks)").alias("block"))
+    placed = dealt(centres)
+    middle = blocks.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).join(texts, F.col("centre") == F.col("node"))
     members = placed.join(texts, "node")
-    asked = active.join(texts, F.col("centre") == F.col("node"))
-    first = materialize(_links(members.withColumn("linked", F.lit(False)), asked, size, percent))
-    linked = first.select(F.col("node").alias("centre"), F.col("other").alias("node"), F.lit(True).alias("linked")).distinct()
-    members = members.join(linked, ["centre", "node"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
-    alone = placed.join(linked, ["centre", "node"], "left_anti").where("node != centre").select("centre", "node")
-    second = _links(members, alone.union(met.select("centre", "node")).join(texts, "node"), size, percent)
+    first = materialize(_links(members.withColumn("linked", F.lit(False)), middle, size, percent))
+
+    linked = materialize(first.select(F.col("node").alias("centre"), F.col("other").alias("node"), F.lit(True).alias("linked")).distinct())
+    alone = placed.join(linked, ["centre", "node"], "left_anti").where("node != centre")
+    asks = alone.select("centre", "node", "block", F.lit(True).alias("asks"))
+    inside = placed.join(asks.union(met.select("centre", "node", F.lit(0), F.lit(True))).select("centre").distinct(), "centre", "left_semi")
+    inside = inside.join(asks.drop("block"), ["centre", "node"], "left").select("centre", "block", "node", F.lit(True).alias("member"), F.coalesce("asks", F.lit(False)).alias("asks"))
+    outside = dealt(met).select("centre", "block", "node", F.lit(False), F.lit(True))
+    rows = materialize(inside.union(outside))
+    asked = materialize(_worth_asking(rows.join(texts, "node"), middle.join(rows.select("centre", "block").distinct(), ["centre", "block"], "left_semi"), size, percent))
+    members = members.join(asked.select("centre", "block").distinct(), ["centre", "block"], "left_semi").join(linked, ["centre", "node"], "left")
+    second = _links(members.withColumn("linked", F.coalesce("linked", F.lit(False))), asked.join(texts, "node"), size, percent)
     names = connected(first.union(second))
 
     signed = signed.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))

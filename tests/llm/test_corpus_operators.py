@@ -223,3 +223,18 @@ def test_empty_tables_give_empty_results(docs):
         secrets.find_secrets(none), language_model.score_texts(none.withColumn("held_out", F.lit(False))), packing.pack_documents(none, os.path.join(model, "byte_bpe_50k.json")), sentence_pieces.encode_texts(none, os.path.join(model, "piece_bpe_32k.model")),
     ]
     assert [x.count() for x in results] == [0] * len(results)
+
+
+def test_pages_of_one_template_are_linked_only_with_their_near_copies(spark, monkeypatch):
+    # made-up pages: 190 words of a template each, 50 of their own; some have a near copy that differs in one word
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    template = [f"t{i}" for i in range(190)]
+    own = lambda i: [f"p{i}x{j}" for j in range(50)]
+    rows = [(i, " ".join(template + own(i))) for i in range(200)]
+    rows += [(1000 + i, " ".join(template + own(i)[:-1] + [f"other{i}"])) for i in range(0, 200, 10)]
+    asked = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda members, rows, *rest: asked.append(rows.select("centre", "block", "node").count()) or links(members, rows, *rest))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert {x.doc_id: x.component_id for x in found} == {i: i % 1000 for i, _ in rows}
+    assert asked[1] < 100  # not all pages with all blocks

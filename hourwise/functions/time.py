@@ -24,3 +24,34 @@ def local_to_utc(local: str | Column, offset_seconds: str | Column) -> Column:
     t = F.col(local) if isinstance(local, str) else local
     off = F.col(offset_seconds) if isinstance(offset_seconds, str) else offset_seconds
     return t - F.make_dt_interval(secs=off.cast("decimal(18,6)"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Wall-clock seconds from one ``timestamp_ntz`` to another, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
+def known_zone(zone: Column) -> Column:
+    """Whether a text names a time zone."""
+    return F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
+
+
+def utc_to_zone(utc: Column, zone: Column) -> Column:
+    """Wall-clock time of a known zone at a UTC time."""
+    return F.convert_timezone(F.lit("UTC"), zone, utc)
+
+
+def skipped_hour(time: Column, zone: Column) -> Column:
+    """Whether clocks of a known zone skip a wall-clock time: it comes back as another one from UTC."""
+    return utc_to_zone(F.convert_timezone(zone, F.lit("UTC"), time), zone) != time
+
+
+def offset_fits(seconds: Column, time: Column, zone: Column) -> Column:
+    """Whether a known zone may have this UTC offset at a wall-clock time.
+
+    If clocks skip or repeat the time, the offsets before and after the change both fit.
+    """
+    utc = F.convert_timezone(zone, F.lit("UTC"), time)
+    around = [utc + F.make_dt_interval(hours=F.lit(x)) for x in (-3, 3)]
+    known = [seconds_between(x, utc_to_zone(x, zone)) == seconds for x in around]
+    return (known[0] | known[1]) & ((utc_to_zone(local_to_utc(time, seconds), zone) == time) | skipped_hour(time, zone))

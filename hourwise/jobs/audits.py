@@ -83,6 +83,13 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.backfill_requests(weather.join(aq, ["site_id", "time"], "left_semi"), load(spark, data_dir, "locations"))
 
 
+def request_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of both feeds that aren't what was requested for their site."""
+    sites = load(spark, data_dir, "locations")
+    found = (audits.request_mismatches(load(spark, data_dir, f"{x.name}_docs"), sites, x) for x in (WEATHER, AIR_QUALITY))
+    return next(found).unionByName(next(found))
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths landed more than once, exact re-deliveries told apart from changed content."""
     weather = audits.duplicate_deliveries(load(spark, data_dir, "weather_docs"), WEATHER.name)

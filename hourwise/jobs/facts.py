@@ -162,6 +162,11 @@ def kpi_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kpi_means(spark, data_dir, "iso_week")
 
 
+def kpi_optimum_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of good conditions: for each site and KPI, unbroken runs of hours at full score."""
+    return series.optimum_spells(load(spark, data_dir, "weather_docs"), load(spark, data_dir, "aq_docs"))
+
+
 def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of three measures per site and month."""
     return dimensions.approx_percentiles(_facts(spark, data_dir), ["apparent_temperature", "european_aqi", "surface_pressure"])

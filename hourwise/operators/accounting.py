@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourwise.functions.time import known_zone, skipped_hour
 from hourwise.operators.normalize import first_landing, hours_delivered, versioned_hours
 from hourwise.operators.versions import DAY, VERSION
 from hourwise.specs import AIR_QUALITY, WEATHER
@@ -48,16 +49,6 @@ def _with_fate(hours: DataFrame) -> DataFrame:
     return left.withColumn("_both", feeds[0] & feeds[1]).withColumn("fate", fate.when(~F.col("_both"), "unmatched").otherwise("in_facts"))
 
 
-def skipped_hour(time: Column, zone: Column) -> Column:
-    """Whether clocks of a zone skip a wall-clock hour; never for an unknown zone.
-
-    Such an hour comes back as another one when it is taken to UTC and back.
-    """
-    known = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
-    back = F.convert_timezone(F.lit("UTC"), zone, F.convert_timezone(zone, F.lit("UTC"), time))
-    return F.when(known, back != time).otherwise(False)
-
-
 def backfill_requests(facts: DataFrame, sites: DataFrame) -> DataFrame:
     """Date ranges to request again: for each site, unbroken runs of days that lack facts between its first and last one.
 
@@ -71,7 +62,8 @@ def backfill_requests(facts: DataFrame, sites: DataFrame) -> DataFrame:
     grid = grid.withColumn("day", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY")))).join(present, ["site_id", "day"], "left")
     lacking = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda x: ~F.coalesce(F.array_contains("present", x), F.lit(False)))
     at = lambda x: F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=x)
-    lacking = F.filter(lacking, lambda x: ~F.coalesce(skipped_hour(at(x), F.col("timezone")), F.lit(False)))
+    skipped = lambda x: F.when(known_zone(F.col("timezone")), skipped_hour(at(x), F.col("timezone"))).otherwise(False)
+    lacking = F.filter(lacking, lambda x: ~skipped(x))
     gaps = grid.withColumn("missing", F.size(lacking)).where("missing > 0")
     # days of one range are as far apart as their numbers
     number = F.row_number().over(Window.partitionBy("site_id").orderBy("day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hourwise.functions.paths import file_version
-from hourwise.functions.time import parse_hour
+from hourwise.functions.time import known_zone, offset_fits, parse_hour
 from hourwise.operators.normalize import first_landing, versioned_hours
 from hourwise.operators.versions import DAY, VERSION, newest_per_day
 from hourwise.specs import FeedSpec
@@ -166,6 +166,29 @@ def superseded_files(docs: DataFrame, spec: FeedSpec, keys: Sequence[str] = KEYS
     return found.where("_beaten").select(F.lit(spec.name).alias("feed"), "_source_file", VERSION, "days", "hours")
 
 
+def request_mismatches(docs: DataFrame, sites: DataFrame, spec: FeedSpec, far: float = 0.1) -> DataFrame:
+    """Documents that aren't what was requested for their site: place, time zone, UTC offset or temperature unit.
+
+    A place may be ``far`` degrees off, as documents state the nearest grid point.  The offset is judged at the first
+    readable time.  A flag is NULL if a value that it needs is missing or the zone is unknown.
+    """
+    asked = sites.select("site_id", *(F.col(x).alias(f"_{x}") for x in ("latitude", "longitude", "timezone", "temperature_unit")))
+    rows = first_landing(docs).join(asked, "site_id")
+    zone, start = F.col("_timezone"), F.filter(F.transform(F.col("hourly")["time"], parse_hour), lambda t: t.isNotNull())
+    rows = rows.withColumn("_start", F.try_element_at(start, F.lit(1)))
+    off = [F.abs(F.col(x) - F.col(f"_{x}")) > far for x in ("latitude", "longitude")]
+    complete = F.col("_start").isNotNull() & F.col("utc_offset_seconds").isNotNull() & known_zone(zone)
+    unit = F.when(F.col("_temperature_unit") == "celsius", "°C").when(F.col("_temperature_unit") == "fahrenheit", "°F")
+    flags = {
+        "wrong_place": F.when(off[0].isNotNull() & off[1].isNotNull(), off[0] | off[1]),
+        "wrong_timezone": F.col("timezone") != zone,
+        "wrong_offset": F.when(complete, ~offset_fits(F.col("utc_offset_seconds"), F.col("_start"), zone)),
+        "wrong_unit": F.col("hourly_units")["temperature_2m"] != unit if "temperature_2m" in spec.measure_names else F.lit(None).cast("boolean"),
+    }
+    found = rows.select(F.lit(spec.name).alias("feed"), "_source_file", "site_id", *(flag.alias(name) for name, flag in flags.items()))
+    return found.where(" OR ".join(flags))
+
+
 def duplicate_deliveries(docs: DataFrame, feed: str, path: str = "_source_file", landed: str = "file_modified_at") -> DataFrame:
     """Paths with two or more rows: copies, distinct variants (NULLs equal) and landing span.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.functions.time import local_to_utc
+from hourwise.functions.time import local_to_utc, seconds_between
 from hourwise.operators.normalize import first_landing, hourly_rows, with_version
 from hourwise.operators.versions import VERSION
 from hourwise.specs import WEATHER, FeedSpec
@@ -29,7 +29,7 @@ def forecast_accuracy(docs: DataFrame, spec: FeedSpec = WEATHER, measures: Seque
     later = F.col(VERSION) > F.col("instant")
     records = hours.where(later).groupBy("site_id", "instant", VERSION).agg(*(F.avg(x).alias(x) for x in measures))
     actual = records.groupBy("site_id", "instant").agg(F.max_by(F.struct(*measures), VERSION).alias("actual"))
-    lead = F.floor(F.expr(f"CAST(timestampdiff(MICROSECOND, {VERSION}, instant) AS DECIMAL(20)) / 3600000000")).cast("bigint")
+    lead = F.floor(seconds_between(F.col(VERSION), F.col("instant")) / 3600).cast("bigint")
     pairs = hours.where(~later).join(actual, ["site_id", "instant"]).withColumn("lead_hours", lead)
     errors = {x: F.col(x) - F.col("actual")[x] for x in measures}
     means = [y for x, error in errors.items() for y in (F.avg(error).alias(f"{x}_bias"), F.avg(F.abs(error)).alias(f"{x}_mae"))]

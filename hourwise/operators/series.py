@@ -10,7 +10,8 @@ from pyspark.sql.window import Window
 
 from hourwise.operators.normalize import covered_days, fill_missing_lists, first_landing, hourly_rows, versioned_hours, with_version
 from hourwise.operators.versions import DAY, VERSION, newest_per_day, resolve_version, with_site_from_path
-from hourwise.specs import AIR_QUALITY, FACT_MEASURES, THRESHOLDS_ID, WEATHER, FeedSpec
+from hourwise.plans.warehouse import materialize
+from hourwise.specs import AIR_QUALITY, FACT_MEASURES, KPIS, THRESHOLDS_ID, WEATHER, FeedSpec, Kpi
 
 KEYS = ("site_id",)
 LANDED = "file_modified_at"
@@ -216,6 +217,35 @@ def facts_in_celsius(weather_docs: DataFrame, aq_docs: DataFrame) -> DataFrame:
     return tag_facts(facts.withColumns({m: F.when(F.col(flag), (F.col(m) - 32) * 5 / 9).otherwise(F.col(m)) for m, flag in flags.items()}))
 
 
+def optimum_spells(weather_docs: DataFrame, aq_docs: DataFrame) -> DataFrame:
+    """Unbroken runs of hours at a KPI's full score, per site and KPI.
+
+    An hour counts if all facts of its site and time have a value on the KPI's peak.  Apparent temperatures in °F are
+    compared with the peak in °F, and the pressure slope is the change over 24 hours.  A run has a row for each hour at
+    most, so a site's runs are as long as its calendar.
+    """
+    flagged = weather_docs.withColumn("_in_fahrenheit", F.col("hourly_units")["apparent_temperature"].eqNullSafe("°F"))
+    weather = newest_hours(flagged, WEATHER, keep_day=True, carry=["_in_fahrenheit"])
+    facts = materialize(align_feeds(weather, newest_hours(aq_docs, AIR_QUALITY, keep_day=True), on_day=True, carry=["_in_fahrenheit"]))
+    facts = change_over(facts, "surface_pressure", "surface_pressure_slope")
+
+    def on_peak(kpi: Kpi) -> Column:
+        name = "surface_pressure_slope" if kpi.metric == "surface_pressure_delta" else kpi.metric
+        bound = lambda x: F.when(F.col("_in_fahrenheit"), x * 9 / 5 + 32).otherwise(float(x)) if name == "apparent_temperature" else F.lit(x)
+        inside = F.col(name).isNotNull()
+        inside = inside & (F.col(name) >= bound(kpi.rise[1])) if kpi.rise else inside
+        inside = inside & (F.col(name) <= bound(kpi.fall[0])) if kpi.fall else inside
+        return F.bool_and(F.coalesce(inside, F.lit(False))).alias(name)
+
+    scored = facts.groupBy("site_id", "time").agg(*(on_peak(x) for x in KPIS))
+    names = [x for x in scored.columns if x not in ("site_id", "time")]
+    hours = scored.unpivot(["site_id", "time"], names, "kpi", "full").where("full")
+    # hours of one run are as far apart as their numbers
+    number = F.row_number().over(Window.partitionBy("site_id", "kpi", F.minute("time")).orderBy("time"))
+    runs = hours.withColumn("_run", F.col("time") - F.make_dt_interval(hours=number)).groupBy("site_id", "kpi", "_run")
+    return runs.agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("hours")).drop("_run")
+
+
 def facts_across_layouts(old_hours: DataFrame, weather_docs: DataFrame, aq_docs: DataFrame) -> DataFrame:
     """The fact table from weather hours stored partly with their version on each row and partly as documents.
 

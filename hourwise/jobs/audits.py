@@ -90,6 +90,20 @@ def request_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return next(found).unionByName(next(found))
 
 
+def reload_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace overwritten documents by their latest content, correct the stored facts, and list the days that change."""
+    wh = Warehouse(spark, shared_root(spark, "reload"))
+    run, table = FolderRun(wh), "gold_hourly_facts"
+    for spec in (WEATHER, AIR_QUALITY):
+        revisions.store_documents(run, load(spark, data_dir, f"{spec.name}_docs"), spec)
+    stored = lambda: series.hourly_facts(*(run.read(revisions.documents_table(x)).drop("_landed") for x in (WEATHER, AIR_QUALITY)))
+    old = spark.read.parquet(wh.snapshot(stored(), table))
+    for spec in (WEATHER, AIR_QUALITY):
+        revisions.drop_overwritten(run, spec)
+    run.publish()
+    return audits.fact_changes(old, spark.read.parquet(wh.snapshot(stored(), table)))
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths landed more than once, exact re-deliveries told apart from changed content."""
     weather = audits.duplicate_deliveries(load(spark, data_dir, "weather_docs"), WEATHER.name)

@@ -189,6 +189,17 @@ def request_mismatches(docs: DataFrame, sites: DataFrame, spec: FeedSpec, far: f
     return found.where(" OR ".join(flags))
 
 
+def fact_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per site and day with a difference: facts of ``old`` without an equal one in ``new``, and the reverse.
+
+    NULLs are equal, and repeated facts pair one to one.  Both tables are counted together, so no fact is joined.
+    """
+    both = old.withColumn("_n", F.lit(1)).unionByName(new.withColumn("_n", F.lit(-1)))
+    left = both.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    found = left.groupBy(*keys, F.to_date("time").alias("day"))
+    return found.agg(F.sum(F.greatest("_n", F.lit(0))).alias("removed"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("added"))
+
+
 def duplicate_deliveries(docs: DataFrame, feed: str, path: str = "_source_file", landed: str = "file_modified_at") -> DataFrame:
     """Paths with two or more rows: copies, distinct variants (NULLs equal) and landing span.
 

@@ -158,6 +158,17 @@ def archive_superseded(run: FolderRun, spec: FeedSpec) -> DataFrame:
     return files
 
 
+def drop_overwritten(run: FolderRun, spec: FeedSpec) -> None:
+    """Keep only the latest content of files that landed again; only months with older content are written anew."""
+    documents = documents_table(spec)
+    latest = materialize(run.read(documents).groupBy("_source_file").agg(F.min(series.LANDED).alias("_first"), F.max(series.LANDED).alias("_last")).where("_first < _last"))
+    with_last = lambda rows: rows.join(latest.select("_source_file", "_last"), "_source_file", "left")
+    is_old = F.coalesce(F.col(series.LANDED) < F.col("_last"), F.lit(False))
+    months = _days(with_last(run.read(documents)).where(is_old), "_landed")
+    stored = run.read(documents, months)
+    run.replace(documents, with_last(stored).where(~is_old).select(*stored.columns), "_landed", months)
+
+
 def merge_revisions(warehouse: Warehouse, batch_docs: DataFrame, spec: FeedSpec = WEATHER, prefixes: Sequence[str] | None = None) -> None:
     """Merge one arrival batch into the stored newest hours of a feed."""
     run = FolderRun(warehouse)

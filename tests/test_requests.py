@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from hourwise.jobs import audits as jobs
 from hourwise.operators import audits, series
 from hourwise.sources import landing
 from hourwise.specs import AIR_QUALITY, WEATHER
@@ -65,3 +66,15 @@ def test_spells_are_unbroken_runs_on_the_peak(spark):
     found = {tuple(r) for r in series.optimum_spells(weather, aq).where("kpi IN ('apparent_temperature', 'surface_pressure_slope')").collect()}
     hour = lambda h: start + dt.timedelta(hours=h)
     assert found == {(1, "apparent_temperature", hour(0), hour(1), 2), (1, "apparent_temperature", hour(4), hour(4), 1), (2, "apparent_temperature", hour(0), hour(1), 2), (1, "surface_pressure_slope", hour(24), hour(25), 2)}
+
+
+def test_overwritten_files_correct_the_facts(spark, tmp_path):
+    first, again, day = T(2026, 1, 1), T(2026, 2, 3), T(2026, 1, 1)
+    path = "s/weather_2026-01-01_00-00-00.json"
+    rows = [document(WEATHER, path, 1, day, 3, first, 1), document(WEATHER, path, 1, day, 2, again, 1), document(WEATHER, "s/weather_2026-01-02_00-00-00.json", 1, T(2026, 1, 2), 2, first, 50)]
+    aq = [document(AIR_QUALITY, f"s/aq_2026-01-0{i}_00-00-00.json", 1, T(2026, 1, i), 3, first) for i in (1, 2)]
+    for spec, found in ((WEATHER, rows), (AIR_QUALITY, aq)):
+        spark.createDataFrame(found + found[:1], feed_schema(spec)).write.parquet(str(tmp_path / f"{spec.name}_docs.parquet"))
+    changed = jobs.reload_overwritten_files(spark, str(tmp_path)).collect()
+    # 1 January loses an hour, so the first pressure delta of 2 January changes
+    assert {(r.site_id, r.day.day, r.removed, r.added) for r in changed} == {(1, 1, 1, 0), (1, 2, 1, 1)}

@@ -156,6 +156,16 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert scored.where("doc_id = 900").first().n_tokens == 1
 
 
+def test_base_scores_and_known_tokens_equal_plain_counting(docs):
+    rows = [(i, [x.lower() for x in WORD.findall(text or "")] + [None], (i or 0) % 3 == 1) for i, text, *_ in _rows()]
+    seen = Counter(x for _, tokens, held_out in rows if not held_out for x in tokens)
+    total = sum(seen.values())
+    plain = lambda tokens: sum(np.log10((seen[x] + 0.5) / (total + 0.5 * (len(seen) + 1))) for x in tokens)
+    want = sorted((i or -1, len(x), sum(seen[y] > 0 for y in x), total, round(plain(x), 6)) for i, x, _ in rows)
+    found = language_model.score_texts(docs.withColumn("held_out", F.col("doc_id") % 3 == 1)).collect()
+    assert sorted((x.doc_id or -1, x.n_tokens, x.n_known, x.train_tokens, round(x.base_score, 6)) for x in found) == want
+
+
 def test_neighbours_are_found_in_tables_with_many_leaves(spark, monkeypatch):
     # with leaves of four vectors, this table has as many leaves as a much larger one
     monkeypatch.setattr(neighbours, "Forest", partial(neighbours.Forest, leaf=4))

@@ -12,7 +12,30 @@ import numpy as np
 CONTEXT, SIZE = 3, 32
 #: Made-up units for each true one in noise-contrastive estimation.
 NOISE = 8
+#: Places that are scored at once.
 BATCH = 2048
+#: Rows of a matrix that are multiplied at once: so few that no product starts threads beside those of Spark's tasks.
+ROWS = 56
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """left @ right, a few rows at a time."""
+    whole = len(left) // ROWS * ROWS
+    if whole <= ROWS:
+        return left @ right
+    found = np.empty((len(left), right.shape[1]), np.float32)
+    np.matmul(left[:whole].reshape(-1, ROWS, left.shape[1]), right, out=found[:whole].reshape(-1, ROWS, right.shape[1]))
+    np.matmul(left[whole:], right, out=found[whole:])
+    return found
+
+
+def _inner_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """left.T @ right, a few rows at a time."""
+    whole = len(left) // ROWS * ROWS
+    if whole <= ROWS:
+        return left.T @ right
+    blocks = np.matmul(left[:whole].reshape(-1, ROWS, left.shape[1]).transpose(0, 2, 1), right[:whole].reshape(-1, ROWS, right.shape[1]))
+    return blocks.sum(0) + left[whole:].T @ right[whole:]
 
 
 def grouped(profiles: np.ndarray) -> list[np.ndarray]:
@@ -69,7 +92,7 @@ class Model:
     @staticmethod
     def _slope(predicted: np.ndarray, vectors: np.ndarray, noise: np.ndarray, true: np.ndarray) -> np.ndarray:
         """How the estimate's objective changes with each score; the mean over all noise is taken exactly."""
-        found = predicted @ vectors.T
+        found = _product(predicted, vectors.T)
         found -= np.log(noise)
         np.clip(found, -30, 30, out=found)
         np.negative(found, out=found)
@@ -85,22 +108,23 @@ class Model:
         vectors += rate * slope / np.sqrt(squares)[:, None]
 
     def learn(self, context: np.ndarray, units: np.ndarray, rate: float) -> None:
-        """One step of noise-contrastive estimation for each BATCH of places, with steps scaled by past slopes."""
-        for at in range(0, len(units), BATCH):
-            order = at + np.argsort(units[at : at + BATCH])
+        """Steps of noise-contrastive estimation, scaled by past slopes; each takes as many places as there are units."""
+        size = max(len(self.share), 512)
+        for at in range(0, len(units), size):
+            order = at + np.argsort(units[at : at + size])
             self._learn_batch(context[:, order], units[order], rate)
 
     def _learn_batch(self, context: np.ndarray, units: np.ndarray, rate: float) -> None:
         predicted, group = self._predicted(context), self.group[units]
         slope = self._slope(predicted, self.of_groups, self.group_noise, group)
-        back = slope @ self.of_groups
-        self._step(self.of_groups, self.squares[1], slope.T @ predicted, rate)
+        back = _product(slope, self.of_groups)
+        self._step(self.of_groups, self.squares[1], _inner_product(slope, predicted), rate)
         edges = np.searchsorted(group, np.arange(self.groups + 1))
         for i in np.flatnonzero(np.diff(edges)):
             rows, own = slice(edges[i], edges[i + 1]), slice(self.bounds[i], self.bounds[i + 1])
             slope = self._slope(predicted[rows], self.of_units[own], self.noise[own], units[rows] - self.bounds[i])
-            back[rows] += slope @ self.of_units[own]
-            self._step(self.of_units[own], self.squares[2][own], slope.T @ predicted[rows], rate)
+            back[rows] += _product(slope, self.of_units[own])
+            self._step(self.of_units[own], self.squares[2][own], _inner_product(slope, predicted[rows]), rate)
         back = back[:, :-1]
         size = np.einsum("ij,ij->i", back, back) / SIZE
         for x, by in zip(context, self.weights, strict=True):
@@ -120,7 +144,7 @@ class Model:
             for at in range(edges[i], edges[i + 1], BATCH):
                 rows = slice(at, min(at + BATCH, edges[i + 1]))
                 predicted = self._predicted(context[:, rows])
-                found[order[rows]] = _normalised(predicted @ self.of_groups.T, group[rows]) + _normalised(predicted @ self.of_units[own].T, units[rows] - self.bounds[i])
+                found[order[rows]] = _normalised(_product(predicted, self.of_groups.T), group[rows]) + _normalised(_product(predicted, self.of_units[own].T), units[rows] - self.bounds[i])
         return found / np.log(10)
 
 

@@ -273,9 +273,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps: of each group, those of the smallest doc_id.
 
-    A group without any doc_id keeps one text. Rows that repeat a kept doc_id and text stay only once.
+    All columns stay as they are, whatever their names. Null and empty texts are like no others and stay. A group without any doc_id keeps one text. Rows that repeat a kept doc_id and text stay only once.
     """
-    gone = _grouped(docs, size, percent).where("not kept or component_id is null and row != first_row").select(F.col("row").alias("_row")).distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    left = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left_anti")
-    return left.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    gone = _grouped(docs, size, percent).where("not kept or component_id is null and row != first_row").select("row").distinct()
+    copy = F.row_number().over(Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.doc_id"))
+    left = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(gone, "row", "left_anti")
+    return left.select("doc", copy.alias("copy")).where("copy = 1").select("doc.*")

@@ -10,6 +10,7 @@ the sample with the whole table. Among the vectors met, the nearest are chosen b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,12 +172,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
 
     vectors has vec_id and embedding; queries has the vec_id of those rows to search for. Rank 1 is the
     nearest, ties go to the smaller vec_id, and a query never finds itself. Vectors that are null, empty
-    or zero, that hold nulls or non-finite numbers, or whose length isn't the most frequent one take no part.
+    or zero, or that hold nulls or non-finite numbers take no part. Vectors of different lengths have no cosine,
+    so each length is searched by itself, with a forest of its own; a table holds few lengths.
     """
     valid = materialize(_valid(vectors))
-    lengths = valid.groupBy(F.octet_length("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = lengths.n // 8 if lengths else 1
-    valid = valid.where(F.octet_length("vector") == 8 * size)
+    lengths = [x.n for x in valid.select(F.octet_length("vector").alias("n")).distinct().orderBy("n").collect()]
+    return reduce(DataFrame.union, (_nearest(valid.where(F.octet_length("vector") == n), queries, n // 8, count) for n in lengths or [8]))
+
+
+def _nearest(valid: DataFrame, queries: DataFrame, size: int, count: int) -> DataFrame:
+    """`nearest` among valid vectors of one size."""
     different = materialize(_distinct(valid, count + 1))
     total = different.count()
     share = min(1.0, SAMPLE / max(total, 1))
@@ -239,10 +244,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
 
 
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cosines of the original vectors."""
+    """Cosines of the original vectors, each first scaled by a power of two, so that no square overflows or vanishes."""
+    scaled = lambda x: np.ldexp(x, -np.frexp(np.abs(x).max())[1])
     for batch in batches:
         scores = []
         for a, b in zip(batch.column("target").to_pylist(), batch.column("vector").to_pylist(), strict=True):
-            a, b = np.frombuffer(a, np.float64), np.frombuffer(b, np.float64)
+            a, b = scaled(np.frombuffer(a, np.float64)), scaled(np.frombuffer(b, np.float64))
             scores.append(float(a @ b / (np.sqrt(a @ a) * np.sqrt(b @ b))))
         yield pa.RecordBatch.from_pydict({"query": batch.column("query"), "ids": batch.column("ids"), "score": pa.array(scores, pa.float64())})

@@ -61,7 +61,10 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """`docs` with the counts that the rules judge a text by, a column for each of COUNTS."""
+    """`docs` with the counts that the rules judge a text by, a column for each of COUNTS.
+
+    A null text has counts of 0, like an empty one. Columns of these names in `docs` are replaced.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +148,7 @@ def judge(counted: DataFrame, furthest: float = 7.0) -> DataFrame:
     fifth of the words in repeated windows of five. distance: the Mahalanobis distance from other texts of the same
     language and source; where these are few, from all texts of the language, and where those are few too, from all
     texts. Only a text without words has no distance. kept: neither failed nor further off than `furthest`.
-    Null languages and sources are groups of their own.
+    Null languages and sources are groups of their own. Columns of these three names in `counted` are replaced, all others stay.
     """
     part = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
     features = [x.alias(f"x{i}") for i, x in enumerate(_features())]
@@ -160,11 +163,11 @@ def judge(counted: DataFrame, furthest: float = 7.0) -> DataFrame:
     around = groups.select("source", F.explode(F.array("source", "language", F.lit(ALL))).alias("group"))
     around = around.join(groups.select("group").distinct(), "group", "left_semi")
     placed = materialize(rows.join(small(around), "source").select("group", *(f"x{i}" for i in range(_SIZE))))
-    found = groups.join(_estimates(placed, small), "group").select(F.col("source").alias("_source"), "mean", "inverse")
-    own = counted.select("*", F.struct(*features, source.alias("source")).alias("_x"))
-    joined = own.join(small(found), F.col("_x.source") == F.col("_source"), "left")
-    distance = F.sqrt(_distance("_x."))
-    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    return joined.withColumns({"base_failed": failed, "distance": distance}).withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= furthest)).select(
-        *[x for x in counted.columns if x not in ("base_failed", "distance", "kept")], "base_failed", "distance", "kept"
-    )
+    found = groups.join(_estimates(placed, small), "group").select("source", "mean", "inverse")
+    own = counted.select(F.struct("*").alias("row"), F.struct(*features, source.alias("source")).alias("own"))
+    joined = own.join(small(found), F.col("own.source") == F.col("source"), "left")
+    failed = F.expr("row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words")
+    judged = joined.select("row", failed.alias("base_failed"), F.sqrt(_distance("own.")).alias("distance"))
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= furthest)
+    others = [F.col(f"row.`{x}`") for x in counted.columns if x not in ("base_failed", "distance", "kept")]
+    return judged.select(*others, "base_failed", "distance", kept.alias("kept"))

@@ -114,15 +114,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Places count code points, ends are exclusive. FORMS says what each kind looks like; spans of the
     kind RANDOM are long strings that look like the corpus's known secrets rather than like its identifiers,
-    and touch no other span. Null and empty texts have none.
+    and touch no other span. Null and empty texts have none. A column secrets in `docs` is replaced.
     """
-    texts = docs.withColumn("_text", F.coalesce("text", F.lit(""))).drop("text")
+    others = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x not in ("text", "secrets")))
+    texts = docs.select(others.alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
     found = materialize(_matches(texts).drop("_text"))
-    return _joined(found, train(_samples(found)))
+    return _joined(found, train(_samples(found))).select("_row.*", "secrets")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """`docs` with `mask` in place of each secret that `find_secrets` finds; spans that touch share one."""
+    """`docs` with `mask` in place of each secret that `find_secrets` finds; spans that touch share one.
+
+    Null texts stay null, and all other columns as they are.
+    """
     texts = docs.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
     model = train(_samples(materialize(_matches(texts.select("_text")).drop("_text"))))
     found = _joined(_matches(texts), model)

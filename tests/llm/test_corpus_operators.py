@@ -203,6 +203,32 @@ def test_added_tokens_in_texts_get_their_ids():
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [library.encode(x or "", add_special_tokens=False).ids for x in texts]
 
 
+def test_columns_of_any_name_stay_as_they_are(docs):
+    names = ["_row", "_copy", "row", "doc", "copy", "mean", "inverse", "_source", "own", "_x", "x0", "_hex", "_assign", "_text", "group"]
+    wide = docs.withColumns({x: F.concat_ws("/", F.lit(x), "doc_id", "source") for x in names})
+    counted = quality.with_statistics(wide)
+    want = {x.doc_id: x for x in wide.drop("text").collect()}
+    for found in (near_duplicates.keep_first(wide), quality.judge(counted), secrets.find_secrets(wide), secrets.mask_secrets(wide)):
+        rows = found.collect()
+        assert rows and all(x[name] == want[x.doc_id][name] for x in rows for name in names)
+    assert quality.judge(quality.judge(counted)).columns == quality.judge(counted).columns
+
+
+def test_vectors_of_each_length_are_searched_and_of_any_size(spark):
+    draw = random.Random(9)
+    plain = [[draw.gauss(0, 1) for _ in range(4)] for _ in range(12)]
+    scales = [1e-200, 1e200, 5e-310, 1.0]
+    rows = [(i, [x * scales[i % 4] for x in v]) for i, v in enumerate(plain)] + [(100, [1.0, 2.0]), (101, [2.0, 1.0]), (102, [-1.0, 0.0]), (103, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id in (0, 100, 103)"), 3).orderBy("query_id", "rank").collect()
+    unit = np.array(plain) / np.linalg.norm(plain, axis=1, keepdims=True)
+    best = [int(x) for x in np.argsort(-(unit @ unit[0])) if x != 0][:3]
+    assert [x.vec_id for x in found if x.query_id == 0] == best
+    assert np.allclose([x.score for x in found if x.query_id == 0], (unit @ unit[0])[best])
+    assert [(x.vec_id, round(x.score, 9)) for x in found if x.query_id == 100] == [(101, 0.8), (102, -round(0.2**0.5, 9))]
+    assert len(found) == 5
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 256, with_ids=True).collect()
     sequences = defaultdict(list)
@@ -230,7 +256,8 @@ def test_empty_tables_give_empty_results(docs):
     model = os.environ["TOKENIZER_DIR"]
     results = [
         passages.remove_repeated_passages(none), repeats.remove_repeated_strings(none), near_duplicates.near_duplicates(none), shards.assign_shards(none), quality.judge(quality.with_statistics(none)),
-        secrets.find_secrets(none), language_model.score_texts(none.withColumn("held_out", F.lit(False))), packing.pack_documents(none, os.path.join(model, "byte_bpe_50k.json")), sentence_pieces.encode_texts(none, os.path.join(model, "piece_bpe_32k.model")),
+        secrets.find_secrets(none), language_model.score_texts(none.withColumn("held_out", F.lit(False))), packing.pack_documents(none, os.path.join(model, "byte_bpe_50k.json")), near_duplicates.keep_first(none), secrets.mask_secrets(none),
+        neighbours.nearest(none.selectExpr("doc_id as vec_id", "array(1.0D) as embedding"), none.selectExpr("doc_id as vec_id")), sentence_pieces.encode_texts(none, os.path.join(model, "piece_bpe_32k.model")),
     ]
     assert [x.count() for x in results] == [0] * len(results)
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,32 @@ def test_pairs_at_the_least_similarity_are_all_linked(spark):
     assert found.where("kept").count() == 4000
 
 
+def test_shingles_of_any_number_of_texts():
+    texts = pa.array([None if i == 4500 else f"a{i} b c d" for i in range(5000)])
+    shingles, first = near_duplicates.shingle_sets(texts, 3)
+    assert np.diff(first).tolist() == [0 if i == 4500 else 2 for i in range(5000)]
+    for i in (0, 999, 1000, 4096, 4999):
+        assert shingles[first[i] : first[i + 1]].tolist() == near_duplicates.shingle_sets(texts.slice(i, 1), 3)[0].tolist()
+
+
+def test_blocks_asked_about_by_many_are_compared_in_turns(spark, monkeypatch):
+    # made-up pages of one template: each has one near copy, and reaches into the surroundings of others
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "ASKING", 3)
+    sizes, links = [], near_duplicates._links
+
+    def counted(members, rows, *rest):
+        sizes.extend(x["count"] for x in rows.groupBy("centre", "block").count().collect())
+        return links(members, rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    page = lambda i, end: " ".join([*(f"t{j}" for j in range(70)), *(f"p{i}x{j}" for j in range(28)), end])
+    rows = [(2 * i + k, page(i, end)) for i in range(60) for k, end in enumerate("ab")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert {x.doc_id: x.component_id for x in found} == {i: i - i % 2 for i in range(120)}
+    assert 1 < max(sizes) < 15
+
+
 def test_near_copies_are_removed_by_row_not_by_number(spark):
     one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")  # made-up texts
     rows = [(1, one), (2, f"{one} end"), (2, two), (None, f"{one} more"), (None, three), (None, f"{three} end")]

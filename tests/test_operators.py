@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -254,3 +255,13 @@ def test_facts_across_layouts_take_old_rows_of_known_files_and_new_documents(spa
         f"_source_file string, time timestamp_ntz, {names}, source_file_timestamp timestamp_ntz")
     facts = series.facts_across_layouts(old, docs, _aq_docs(spark, [AQ_ROW])).collect()
     assert [(r["time"], r["temperature_2m"]) for r in facts] == [(T(2026, 1, 1, 1), 30.0)]
+
+
+def test_hours_meet_their_file_without_sorts_or_copies_on_the_driver(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "weather_docs.parquet"))
+    hours = normalize.hourly_rows(docs, WEATHER)
+    for found in (normalize.attach_version(hours, normalize.metadata(docs, WEATHER)),):
+        plan = found._jdf.queryExecution().executedPlan()
+        assert plan.execute().count() > 0  # adaptive execution has chosen its joins now
+        text = plan.toString().split("== Initial Plan ==")[0]
+        assert "ShuffledHashJoin" in text and "Broadcast" not in text and "Sort " not in text

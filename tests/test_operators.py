@@ -260,7 +260,7 @@ def test_facts_across_layouts_take_old_rows_of_known_files_and_new_documents(spa
 def test_hours_meet_their_file_without_sorts_or_copies_on_the_driver(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "weather_docs.parquet"))
     hours = normalize.hourly_rows(docs, WEATHER)
-    for found in (normalize.attach_version(hours, normalize.metadata(docs, WEATHER)),):
+    for found in (normalize.attach_version(hours, normalize.metadata(docs, WEATHER)), normalize.attach_units(hours, normalize.units(docs, WEATHER), ["temperature_2m"])):
         plan = found._jdf.queryExecution().executedPlan()
         assert plan.execute().count() > 0  # adaptive execution has chosen its joins now
         text = plan.toString().split("== Initial Plan ==")[0]

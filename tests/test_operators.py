@@ -1,10 +1,12 @@
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourwise.jobs import audits as audit_jobs
 from hourwise.operators import dimensions, normalize, series, versions
 from hourwise.specs import AIR_QUALITY, WEATHER
 
@@ -38,6 +40,43 @@ def test_first_landing_keeps_earliest_and_collapses_copies(spark):
     assert len(out) == 1 and out[0]["hourly"]["pm2_5"] == [1.0]
 
 
+def test_first_landing_tells_rows_apart_by_all_their_values(spark):
+    def one(values):
+        return (["2026-01-01T00:00", "2026-01-01T01:00"], values, [1.0], [1])
+
+    contents = [one([0.0, None]), one([-0.0, None]), one([None, 0.0]), one(None), None]
+    docs = _aq_docs(spark, [("p", 1, h, T(2026, 1, 1)) for h in contents])
+    assert normalize.first_landing(docs).count() == docs.distinct().count() == 4
+
+
+def test_first_hours_equal_those_of_whole_documents(spark):
+    docs = _aq_docs(spark, [
+        ("a/aq_2026-01-01_00-00-00.json", 1, (["2026-01-01T00:00", "bad"], [1.0], [2.0, 3.0, 4.0], [5]), T(2026, 1, 1)),
+        ("a/aq_2026-01-01_00-00-00.json", 1, (["2026-01-01T00:00"], [7.0], [7.0], [7]), T(2026, 1, 2)),
+        ("a/aq_2026-01-02_00-00-00.json", 1, (["2026-01-02T00:00"], None, [1.0], [1]), T(2026, 1, 2)),
+        ("a/no version", 1, (["2026-01-03T00:00"], [1.0], [1.0], [1]), T(2026, 1, 3)),
+    ])
+    got = normalize.first_hours(docs, AIR_QUALITY, ["ozone"])
+    want = normalize.versioned_hours(normalize.first_landing(docs), AIR_QUALITY).select(*got.columns)
+    assert got.count() == 4 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def _moved(spark, job, folder, capsys):
+    """The columns of each shuffle of a job over tables without rows."""
+    for spec in (WEATHER, AIR_QUALITY):
+        docs = spark.createDataFrame([], spec.document_schema()).selectExpr("'' _source_file", "0L site_id", "*", "timestamp_ntz'2026-01-01' file_modified_at")
+        docs.write.parquet(f"{folder}/{spec.name}_docs.parquet")
+    job(spark, str(folder)).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved
+    return " ".join(moved)
+
+
+def test_superseded_hours_move_only_times(spark, tmp_path, capsys):
+    moved = _moved(spark, audit_jobs.superseded_hours, tmp_path, capsys)
+    assert "hourly" not in moved and "temperature_2m" not in moved
+
+
 def _versioned(spark, rows):
     return spark.createDataFrame(rows, "_source_file string, site_id bigint, time timestamp_ntz, source_file_timestamp timestamp_ntz")
 

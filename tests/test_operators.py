@@ -77,6 +77,11 @@ def test_superseded_hours_move_only_times(spark, tmp_path, capsys):
     assert "hourly" not in moved and "temperature_2m" not in moved
 
 
+def test_forecast_revisions_move_only_times_and_temperatures(spark, tmp_path, capsys):
+    moved = _moved(spark, audit_jobs.forecast_revisions, tmp_path, capsys)
+    assert "hourly" not in moved and "wind_speed_10m" not in moved
+
+
 def _versioned(spark, rows):
     return spark.createDataFrame(rows, "_source_file string, site_id bigint, time timestamp_ntz, source_file_timestamp timestamp_ntz")
 

@@ -82,6 +82,11 @@ def test_forecast_revisions_move_only_times_and_temperatures(spark, tmp_path, ca
     assert "hourly" not in moved and "wind_speed_10m" not in moved
 
 
+def test_hour_accounting_moves_only_times(spark, tmp_path, capsys):
+    moved = _moved(spark, audit_jobs.hour_accounting, tmp_path, capsys)
+    assert "hourly" not in moved and "ozone" not in moved
+
+
 def _versioned(spark, rows):
     return spark.createDataFrame(rows, "_source_file string, site_id bigint, time timestamp_ntz, source_file_timestamp timestamp_ntz")
 

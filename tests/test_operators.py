@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hourwise.jobs import audits as audit_jobs
-from hourwise.operators import dimensions, normalize, series, versions
+from hourwise.operators import audits, dimensions, normalize, series, versions
 from hourwise.specs import AIR_QUALITY, WEATHER
 
 T = dt.datetime
@@ -87,6 +87,14 @@ def test_hour_accounting_moves_only_times(spark, tmp_path, capsys):
     assert "hourly" not in moved and "ozone" not in moved
 
 
+def test_superseded_files_are_found_without_moving_whole_documents(spark, tmp_path, capsys):
+    def job(spark, folder):
+        return audits.superseded_files(spark.read.parquet(f"{folder}/weather_docs.parquet"), WEATHER)
+
+    moved = _moved(spark, job, tmp_path, capsys)
+    assert "hourly" not in moved and "temperature_2m" not in moved
+
+
 def _versioned(spark, rows):
     return spark.createDataFrame(rows, "_source_file string, site_id bigint, time timestamp_ntz, source_file_timestamp timestamp_ntz")
 

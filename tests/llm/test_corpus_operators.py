@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hourwise.llm import byte_pairs, language_model, near_duplicates, neighbours, packing, passages, quality, repeats, secrets, sentence_pieces, shards, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +73,15 @@ def test_repeated_strings(docs):
     assert Counter((a, bytes(b), c) for a, b, c in found) == want
 
 
+def test_cut_characters_go_where_repeats_are_cut(spark):
+    long = " ".join(str(i) for i in range(60))
+    texts = [(1, f"first \u00e4{long}"), (2, f"second \u0124{long}"), (3, "alone \u0124"), (4, None)]  # both letters end with the same byte
+    found = corpus_pipeline.cut_repeated_strings(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in found.collect()} == dict(texts) | {2: "second "}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan  # one Python process for each task
+
+
 def test_near_duplicates(docs):
     rows = [(i, WORD.findall((text or "").lower())) for i, text, *_ in _rows()]
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for _, w in rows]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourwise.operators import series
 from hourwise.plans.folders import FolderRun
-from hourwise.plans.revisions import merge_revisions, read_facts, read_newest, refresh_changed_days
+from hourwise.plans.revisions import correct_facts, documents_table, drop_overwritten, merge_revisions, read_facts, read_newest, refresh_changed_days, store_documents
 from hourwise.plans.warehouse import Warehouse
 from hourwise.specs import AIR_QUALITY, WEATHER
 
@@ -73,6 +73,31 @@ def test_merged_days_equal_a_full_recompute_in_any_order(spark, data_root):
     assert same(read_facts(wh), series.hourly_facts(weather, aq))
 
 
+def test_corrected_facts_equal_a_full_recompute(spark, data_root):
+    docs = [spark.read.parquet(os.path.join(data_root, "odd", f"{x}_docs.parquet")) for x in ("weather", "aq")]
+    wh = warehouse(spark)
+    run, feeds = FolderRun(wh), (WEATHER, AIR_QUALITY)
+    for spec, rows in zip(feeds, docs):
+        # some files land again, with a time that can't be read in place of their first one
+        again = rows.where(F.crc32("_source_file") % 5 == 0).withColumn("file_modified_at", F.col("file_modified_at") + F.make_dt_interval(days=F.lit(400)))
+        times = F.when(F.size("hourly.time") > 1, F.concat(F.array(F.lit("lost")), F.slice("hourly.time", 2, 1000))).otherwise(F.col("hourly.time"))
+        store_documents(run, rows.unionByName(again.withColumn("hourly", F.col("hourly").withField("time", times))), spec)
+    stored = lambda: [run.read(documents_table(x)).drop("_landed") for x in feeds]
+    old = spark.read.parquet(wh.snapshot(series.hourly_facts(*stored()), "facts"))
+    days = [drop_overwritten(run, x) for x in feeds]
+    before, after = correct_facts(wh, "facts", old, *stored(), days[0].union(days[1]).distinct())
+    want = series.hourly_facts(*stored())
+    assert same(wh.read("facts"), want) and not same(old, want)
+    assert same(old.exceptAll(before).unionAll(after), want)
+
+
+def test_few_days_are_found_without_moving_all_documents(spark):
+    docs = spark.createDataFrame([document(WEATHER, f"s/weather_2026-01-0{i}_00-00-00.json", 1, T(2026, 1, i), 2, T(2026, 1, i)) for i in (1, 2)], feed_schema(WEATHER))
+    hours = series.newest_hours(docs, WEATHER, within=spark.createDataFrame([(1, dt.date(2026, 1, 2))], "site_id long, _day date"))
+    assert {r.time for r in hours.collect()} == {T(2026, 1, 2), T(2026, 1, 2, 1)}
+    assert "BroadcastHashJoin" in hours._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_are_seen_only_once_published(spark):
     wh = warehouse(spark)
     rows = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (3, None)], "id int, day date")

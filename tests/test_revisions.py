@@ -98,6 +98,24 @@ def test_few_days_are_found_without_moving_all_documents(spark):
     assert "BroadcastHashJoin" in hours._jdf.queryExecution().executedPlan().toString()
 
 
+def test_zeros_are_stored_without_a_sign_and_copies_once(spark):
+    row = document(WEATHER, "s/weather_2026-01-01_00-00-00.json", 1, T(2026, 1, 1), 1, T(2026, 1, 1))
+    docs = spark.createDataFrame([row, row], feed_schema(WEATHER))
+    docs = docs.withColumn("hourly", F.col("hourly").withField("temperature_2m", F.array(F.lit(-0.0))))
+    wh = warehouse(spark)
+    for rows in (docs.limit(1), docs):  # alone, then among copies
+        merge_revisions(wh, rows)
+        assert [str(r.temperature_2m) for r in read_newest(wh).collect()] == ["0.0"]
+
+
+def test_documents_are_stored_without_being_moved(spark):
+    rows = [document(WEATHER, f"s/weather_2026-01-0{i}_00-00-00.json", i, T(2026, 1, i), 1, T(2026, 1, i)) for i in range(1, 9)]
+    docs = spark.createDataFrame(rows, feed_schema(WEATHER)).repartition(4, "site_id").withColumn("task", F.spark_partition_id()).localCheckpoint()
+    stored = store_documents(FolderRun(warehouse(spark)), docs, WEATHER).withColumn("file", F.input_file_name())
+    assert stored.select("task").distinct().count() > 1
+    assert stored.groupBy("file").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+
+
 def test_changes_are_seen_only_once_published(spark):
     wh = warehouse(spark)
     rows = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (3, None)], "id int, day date")
